@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repscope.functions.arrays import posexplode_list
 from repscope.functions.scoring import branch, score
 from repscope.functions.text import with_tokens as add_tokens
 from repscope.sources.lexicon import LEXICON_LANGS, InlineLexicon, inline_lexicon, word_flags
@@ -75,6 +76,7 @@ def classify_arrays(df: DataFrame, lex: InlineLexicon, lang_col: str = "lang") -
         df.withColumn("positive_words", pos)
         .withColumn("negative_words", neg)
         .withColumn("neutral_words", neu)
+        .withColumn("n_kept", F.size("_kept").cast("long"))
         .drop("_kept")
     )
 
@@ -87,7 +89,9 @@ def word_rows(df: DataFrame, lexicon: DataFrame, lex: InlineLexicon | None = Non
     With an inlined lexicon the flags are hashed ``IN`` tests on each exploded
     row; otherwise the rows are joined to the lexicon on ``(lang, word)``.
     """
-    exploded = df.select("post_id", F.col(lang_col).alias("lang"), F.posexplode("tokens").alias("position", "token"))
+    exploded = posexplode_list(
+        df.select("post_id", F.col(lang_col).alias("lang"), "tokens"), "tokens", "position", "token", "post_id", "lang"
+    )
     if lex is not None:
         lang, tok = F.col("lang"), F.col("token")
         flags = {
@@ -112,9 +116,10 @@ def classify_joined(df: DataFrame, lexicon: DataFrame, lang_col: str = "lang") -
     words = word_rows(df, lexicon, None, lang_col).where(~F.col("is_stop"))
     item = F.struct("position", "token", "is_positive", "is_negative")
     lists = words.groupBy("post_id").agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    lists = lists.withColumn("n_kept", F.size("_items").cast("long"))
     items = F.col("_items")
     lists = lists.select(
-        F.col("post_id").alias("_pid"),
+        F.col("post_id").alias("_pid"), "n_kept",
         F.transform(F.filter(items, lambda i: i["is_positive"]), lambda i: i["token"]).alias("positive_words"),
         F.transform(F.filter(items, lambda i: i["is_negative"]), lambda i: i["token"]).alias("negative_words"),
         F.transform(F.filter(items, lambda i: ~i["is_positive"] & ~i["is_negative"]), lambda i: i["token"]).alias(
@@ -124,7 +129,7 @@ def classify_joined(df: DataFrame, lexicon: DataFrame, lang_col: str = "lang") -
     out = df.join(lists, df["post_id"] == lists["_pid"], "left").drop("_pid")
     for c in ("positive_words", "negative_words", "neutral_words"):
         out = out.withColumn(c, F.coalesce(F.col(c), empty_words()))
-    return out
+    return out.withColumn("n_kept", F.coalesce(F.col("n_kept"), F.lit(0).cast("long")))
 
 
 def add_score(df: DataFrame) -> DataFrame:

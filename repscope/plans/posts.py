@@ -6,9 +6,13 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repscope.functions.arrays import explode_list, posexplode_list
+from repscope.functions.formats import minute
+from repscope.operators.reports import reputation_report as report_op, top_k_per_group
+
 from repscope.functions.text import clean_text as clean_expr
 from repscope.operators.dedup import dedup_posts as dedup
 from repscope.operators.scoring import SCORE_COLUMNS, score_posts as score_op, with_tokens, word_rows
@@ -47,9 +51,9 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of every post, in order, before stop-word removal."""
     posts = with_tokens(latest_posts(spark, data_dir).where(F.col("text").isNotNull()))
-    return posts.select(
-        "post_id", "lang", F.posexplode("tokens").alias("position", "token")
-    ).withColumn("position", F.col("position").cast("int"))
+    return posexplode_list(posts, "tokens", "position", "token", "post_id", "lang").withColumn(
+        "position", F.col("position").cast("int")
+    )
 
 
 def word_polarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +67,98 @@ def word_polarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.where(~F.col("is_stop")).select(
         "post_id", F.col("position").cast("int").alias("position"), "lang", "token", "is_positive", "is_negative"
     )
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: posts, kept tokens, polarity sizes and the share of kept
+    tokens found in at least one polarity list."""
+    rows = scored_posts(spark, data_dir)
+    agg = rows.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.sum("n_kept").alias("n_kept"),
+        F.sum("n_positive").alias("n_positive"),
+        F.sum("n_negative").alias("n_negative"),
+        F.sum("n_neutral").alias("n_neutral"),
+    )
+    coverage = F.when(F.col("n_kept") > 0, (F.col("n_kept") - F.col("n_neutral")) / F.col("n_kept"))
+    return agg.withColumn("coverage", coverage.cast("double"))
+
+
+def unmatched_frequent_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per language, the most frequent words no list covers: candidates for
+    the word lists.  Counting is partially aggregated and the top ``k`` is
+    limited per partition before the final ranking."""
+    rows = scored_posts(spark, data_dir)
+    words = explode_list(rows.select("lang", F.filter("neutral_words", lambda w: w != "").alias("_w")), "_w", "word", "lang")
+    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    top = top_k_per_group(counts, ["lang"], "n", "word", k)
+    return top.select("lang", F.col("rank").cast("int"), "word", "n")
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per language and ten-point score bucket (floor of score / 10)."""
+    rows = scored_posts(spark, data_dir)
+    bucket = (F.floor(F.col("score").cast("decimal(38,2)") / 10) * 10).cast("double")
+    return rows.groupBy("lang", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def report_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reputation report per post language over all scored posts."""
+    rows = scored_posts(spark, data_dir)
+    rep = report_op(rows, ["lang"], F.col("positive_words"), F.col("negative_words"), F.col("score"),
+                    F.col("created_at"), date_format=minute)
+    return rep.select("lang", F.col("n_rows").alias("n_posts"), "top_positive", "top_negative", "evaluation",
+                      "start_date", "stop_date")
+
+
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Estimated top ``k`` positive words per language, from mergeable
+    frequent-item sketches (bounded error, partial aggregation)."""
+    rows = scored_posts(spark, data_dir)
+    words = explode_list(rows.select("lang", "positive_words"), "positive_words", "word", "lang")
+    top = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    ordered = top.select("lang", F.sort_array(F.transform(
+        "top", lambda e: F.struct((-e["count"]).alias("neg"), e["item"].alias("word"), e["count"].alias("n"))
+    )).alias("top"))
+    return ordered.select("lang", F.posexplode("top").alias("pos", "e")).select(
+        "lang", (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.word").alias("word"),
+        F.col("e.n").cast("long").alias("n"),
+    )
+
+
+def post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts and authors per language tag and UTC hour."""
+    posts = latest_posts(spark, data_dir)
+    return posts.groupBy("lang", F.date_trunc("hour", "created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.countDistinct("author_id").alias("n_authors")
+    )
+
+
+def late_posts(spark: SparkSession, data_dir: str, delay_seconds: int = 30, window_seconds: int = 30,
+               bucket_seconds: int = 60) -> DataFrame:
+    """Deliveries too late for a windowed aggregate with an allowed delay.
+
+    A delivery's watermark is the largest ``created_at`` among deliveries
+    ingested strictly earlier, minus the delay; it is late when the window of
+    its ``created_at`` ends at or before that watermark.
+
+    The running maximum is computed in two levels so that no task sees the
+    whole table: per ``bucket_seconds`` slice of ingestion time the slice
+    maximum is taken (a small table, one row per slice), a running maximum over
+    the slices gives each slice's prefix, and within each slice a window
+    ordered by ingestion time adds the earlier rows of the same slice.
+    """
+    posts = read_table(spark, data_dir, "posts").select("post_id", "created_at", "ingested_at")
+    micros = F.unix_micros("ingested_at")
+    rows = posts.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000))).withColumn("_us", micros)
+    per_bucket = rows.groupBy("_bucket").agg(F.max("created_at").alias("_bmax"))
+    prefix = per_bucket.withColumn(
+        "_before", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_bucket", "_before")
+    within = Window.partitionBy("_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_inside", F.max("created_at").over(within)).join(prefix, "_bucket")
+    seen = F.greatest(F.col("_inside"), F.col("_before"))
+    watermark = seen - F.make_dt_interval(secs=F.lit(delay_seconds))
+    window_end = F.window("created_at", f"{window_seconds} seconds").end
+    late = rows.withColumn("watermark", watermark).where(window_end <= F.col("watermark"))
+    return late.select("post_id", "ingested_at", "created_at", "watermark").distinct()
