@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list
+from repscope.functions.literals import sql_string, sql_string_array
 from repscope.functions.text import keyword_tokens
 from repscope.sources.lexicon import resolve_lang
 
@@ -94,13 +95,15 @@ ALT_TYPE = "struct<campaign_id:string,lang:string,position:int,tokens:array<stri
 
 
 def _alts_literal(inline: InlineCampaigns) -> Column:
+    """The alternatives as one constant array of structs (SQL text, one call)."""
     if not inline.alts:
         return F.array().cast(f"array<{ALT_TYPE}>")
-    return F.array(*[
-        F.struct(F.lit(cid).alias("campaign_id"), F.lit(lang).alias("lang"), F.lit(pos).alias("position"),
-                 F.array(*[F.lit(t) for t in toks]).alias("tokens"))
+    items = ", ".join(
+        f"named_struct('campaign_id', {sql_string(cid)}, 'lang', {sql_string(lang)}, "
+        f"'position', {int(pos)}, 'tokens', {sql_string_array(toks)})"
         for cid, lang, pos, toks in inline.alts
-    ]).cast(f"array<{ALT_TYPE}>")
+    )
+    return F.expr(f"cast(array({items}) as array<{ALT_TYPE}>)")
 
 
 def with_keyword_hits(posts: DataFrame, inline: InlineCampaigns, tokens_col: str = "tokens") -> DataFrame:
@@ -110,7 +113,7 @@ def with_keyword_hits(posts: DataFrame, inline: InlineCampaigns, tokens_col: str
     tests below only scan this (usually empty) list.
     """
     all_tokens = inline.all_tokens
-    hits = (F.array_intersect(F.col(tokens_col), F.array(*[F.lit(t) for t in all_tokens]))
+    hits = (F.array_intersect(F.col(tokens_col), F.expr(sql_string_array(all_tokens)))
             if all_tokens else F.array().cast("array<string>"))
     return posts.withColumn("_hits", hits)
 
@@ -135,7 +138,9 @@ def matched_campaigns(inline: InlineCampaigns, lang: Column | None) -> Column:
     match-all campaigns (of the language, when given) included."""
     ids = F.transform(matched_alternatives(inline, lang), lambda a: a["campaign_id"])
     if inline.match_all:
-        everyone = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(lg).alias("l")) for c, lg in inline.match_all])
+        everyone = F.expr("array(" + ", ".join(
+            f"named_struct('c', {sql_string(c)}, 'l', {sql_string(lg)})" for c, lg in inline.match_all
+        ) + ")")
         keep = (lambda m: F.lit(True)) if lang is None else (lambda m: F.coalesce(m["l"] == lang, F.lit(False)))
         ids = F.concat(F.transform(F.filter(everyone, keep), lambda m: m["c"]), ids)
     return F.array_distinct(ids)

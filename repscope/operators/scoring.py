@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import posexplode_list
+from repscope.functions.literals import sql_ident, sql_in, sql_string
 from repscope.functions.scoring import branch, score
 from repscope.functions.text import with_tokens as add_tokens
 from repscope.sources.lexicon import LEXICON_LANGS, InlineLexicon, inline_lexicon, word_flags
@@ -45,37 +46,34 @@ def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:
     return add_tokens(posts, text_col, "tokens")
 
 
-def _member(word: Column, words: list[str]) -> Column:
-    return word.isin(words) if words else F.lit(False)
+def _per_lang_sql(lang_col: str, build) -> str:
+    """SQL ``CASE`` choosing ``build(l)`` for the row's language ``l``."""
+    lang = sql_ident(lang_col)
+    branches = " ".join(f"WHEN {lang} = {sql_string(code)} THEN {build(code)}" for code in LEXICON_LANGS)
+    return f"CASE {branches} END"
 
 
-def _per_lang(lang: Column, build) -> Column:
-    """``build(l)`` for the post's language ``l``; null for other languages."""
-    expr = None
-    for lang_code in LEXICON_LANGS:
-        branch_expr = build(lang_code)
-        expr = F.when(lang == lang_code, branch_expr) if expr is None else expr.when(lang == lang_code, branch_expr)
-    return expr
+def classify_arrays(df: DataFrame, lex: InlineLexicon, lang_col: str = "lang") -> DataFrame:
+    """Array form: add the three word lists from ``tokens`` with inlined sets.
 
+    Each list is one array ``filter`` whose predicate is a hashed ``IN`` set of
+    the post's language; stop words are removed first, once, into ``_kept``.
+    """
+    def keep(source: str, predicate) -> str:
+        return _per_lang_sql(lang_col, lambda code: f"filter({source}, w -> {predicate(code)})")
 
-def classify_arrays(df: DataFrame, lex: InlineLexicon, lang_col: str = "lang") -> DataFrame:
-    """Array form: add the three word lists from ``tokens`` with inlined sets."""
-    lang = F.col(lang_col)
-    kept = _per_lang(lang, lambda code: F.filter("tokens", lambda w: ~_member(w, lex.words(code, "stop"))))
-    df = df.withColumn("_kept", kept)
-    pos = _per_lang(lang, lambda code: F.filter("_kept", lambda w: _member(w, lex.words(code, "positive"))))
-    neg = _per_lang(lang, lambda code: F.filter("_kept", lambda w: _member(w, lex.words(code, "negative"))))
-    neu = _per_lang(
-        lang,
-        lambda code: F.filter(
-            "_kept",
-            lambda w: ~_member(w, lex.words(code, "positive")) & ~_member(w, lex.words(code, "negative")),
-        ),
-    )
+    def member(code: str, kind: str) -> str:
+        return sql_in("w", lex.words(code, kind))
+
+    kept = keep("tokens", lambda code: f"NOT {member(code, 'stop')}")
+    df = df.withColumn("_kept", F.expr(kept))
+    pos = keep("_kept", lambda code: member(code, "positive"))
+    neg = keep("_kept", lambda code: member(code, "negative"))
+    neu = keep("_kept", lambda code: f"NOT {member(code, 'positive')} AND NOT {member(code, 'negative')}")
     return (
-        df.withColumn("positive_words", pos)
-        .withColumn("negative_words", neg)
-        .withColumn("neutral_words", neu)
+        df.withColumn("positive_words", F.expr(pos))
+        .withColumn("negative_words", F.expr(neg))
+        .withColumn("neutral_words", F.expr(neu))
         .withColumn("n_kept", F.size("_kept").cast("long"))
         .drop("_kept")
     )
@@ -93,9 +91,10 @@ def word_rows(df: DataFrame, lexicon: DataFrame, lex: InlineLexicon | None = Non
         df.select("post_id", F.col(lang_col).alias("lang"), "tokens"), "tokens", "position", "token", "post_id", "lang"
     )
     if lex is not None:
-        lang, tok = F.col("lang"), F.col("token")
         flags = {
-            f"is_{kind}": F.coalesce(_per_lang(lang, lambda code, k=kind: _member(tok, lex.words(code, k))), F.lit(False))
+            f"is_{kind}": F.coalesce(
+                F.expr(_per_lang_sql("lang", lambda code, k=kind: sql_in("token", lex.words(code, k)))), F.lit(False)
+            )
             for kind in ("stop", "positive", "negative")
         }
         return exploded.select("*", *[v.alias(k) for k, v in flags.items()])
