@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list
+from repscope.functions.formats import row_key
 from repscope.functions.literals import sql_string, sql_string_array
 from repscope.functions.text import keyword_tokens
-from repscope.sources.lexicon import resolve_lang
+from repscope.operators.scoring import score_tokens, scorable, with_tokens
+from repscope.sources.lexicon import InlineLexicon, inline_lexicon, resolve_lang
 
 # Largest number of keyword alternatives inlined into the matching expression.
 MAX_INLINE_ALTERNATIVES = 50_000
@@ -195,3 +197,28 @@ def _match_by_token_join(posts: DataFrame, campaigns: DataFrame, by_language: bo
             everyone.withColumn("_scope", F.lit(0)), "_scope"
         ).drop("_scope", "_clang")
     return keyword_matched.unionByName(all_matched).dropDuplicates(["_pk", "campaign_id"]).drop("_pk")
+
+
+def score_campaign_posts(posts: DataFrame, campaigns: DataFrame, lexicon: DataFrame,
+                         inline: InlineCampaigns | None = None, lex: InlineLexicon | None = None) -> DataFrame:
+    """Score deduplicated ``posts`` for every campaign they match.
+
+    One row per (campaign, post) whose post language equals the campaign's
+    language and whose tokens contain one of its keyword alternatives.  Keeps
+    the post columns and adds ``campaign_id``, ``ts`` (the creation time),
+    ``row_key``, the word lists, their sizes and ``score``.
+    """
+    tokens = with_tokens(scorable(posts))
+    inline = inline if inline is not None else inline_campaigns(campaigns)
+    lex = lex if lex is not None else inline_lexicon(lexicon)
+    if inline is not None:
+        matched = with_campaign_ids(tokens, inline, by_language=True)
+        # Posts no campaign tracks are scored on an empty list, i.e. for free.
+        matched = matched.withColumn(
+            "tokens", F.when(F.size("campaign_ids") > 0, F.col("tokens")).otherwise(F.array().cast("array<string>"))
+        )
+        scored = explode_list(score_tokens(matched, lexicon, lex), "campaign_ids", "campaign_id")
+        scored = scored.drop("campaign_ids")
+    else:
+        scored = score_tokens(match_posts(tokens, campaigns, by_language=True), lexicon, lex)
+    return scored.withColumn("ts", F.col("created_at")).withColumn("row_key", row_key(F.col("campaign_id"), F.col("ts")))

@@ -18,7 +18,7 @@ from repscope.functions.formats import (
 )
 from repscope.operators.campaigns import (
     alternatives, campaign_langs, inline_campaigns, keyword_pieces, match_posts, matched_alternatives,
-    with_campaign_ids, with_keyword_hits,
+    score_campaign_posts, with_campaign_ids, with_keyword_hits,
 )
 from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
@@ -38,30 +38,6 @@ SCORED_SCHEMA = (
 REPORT_COLUMNS = ("n_posts", "top_positive", "top_negative", "evaluation", "start_date", "stop_date")
 
 
-def score_campaign_posts(posts: DataFrame, campaigns: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Score deduplicated ``posts`` for every campaign they match.
-
-    One row per (campaign, post) whose post language equals the campaign's
-    language and whose tokens contain one of its keyword alternatives.  Keeps
-    the post columns and adds ``campaign_id``, ``ts`` (the creation time),
-    ``row_key``, the word lists, their sizes and ``score``.
-    """
-    tokens = with_tokens(scorable(posts))
-    inline = inline_campaigns(campaigns)
-    lex = inline_lexicon(lexicon)
-    if inline is not None:
-        matched = with_campaign_ids(tokens, inline, by_language=True)
-        # Posts no campaign tracks are scored on an empty list, i.e. for free.
-        matched = matched.withColumn(
-            "tokens", F.when(F.size("campaign_ids") > 0, F.col("tokens")).otherwise(F.array().cast("array<string>"))
-        )
-        scored = explode_list(score_tokens(matched, lexicon, lex), "campaign_ids", "campaign_id")
-        scored = scored.drop("campaign_ids")
-    else:
-        scored = score_tokens(match_posts(tokens, campaigns, by_language=True), lexicon, lex)
-    return scored.withColumn("ts", F.col("created_at")).withColumn("row_key", row_key(F.col("campaign_id"), F.col("ts")))
-
-
 def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows of every campaign (not written), with post columns."""
     posts = dedup_posts(read_table(spark, data_dir, "posts"))
