@@ -401,3 +401,42 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return rows.groupBy("campaign_id").agg(q.alias("q")).select(
         "campaign_id", *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75", "q90"))]
     )
+
+
+# Reference SQL (DuckDB) for the campaign jobs that plain SQL states exactly;
+# the tables are views named after them.
+RESOLVED_CAMPAIGNS_SQL = """
+SELECT campaign_id, CASE WHEN lang IN ('en', 'fr', 'es', 'pt') THEN lang ELSE 'en' END AS lang FROM campaigns
+"""
+
+RESOLVE_LEXICON_SQL = f"""
+WITH lex AS (SELECT DISTINCT lang, kind, word FROM lexicon),
+sizes AS (
+  SELECT lang, count(*) FILTER (WHERE kind = 'stop') AS n_stop,
+         count(*) FILTER (WHERE kind = 'positive') AS n_positive,
+         count(*) FILTER (WHERE kind = 'negative') AS n_negative
+  FROM lex GROUP BY lang)
+SELECT c.campaign_id, c.lang, coalesce(n_stop, 0) AS n_stop, coalesce(n_positive, 0) AS n_positive,
+       coalesce(n_negative, 0) AS n_negative
+FROM ({RESOLVED_CAMPAIGNS_SQL}) c LEFT JOIN sizes USING (lang)
+"""
+
+CAMPAIGN_KEYWORDS_SQL = """
+SELECT campaign_id, CAST(pos - 1 AS INTEGER) AS position, parts[pos] AS keyword
+FROM (SELECT campaign_id, string_split(keywords, ',') AS parts FROM campaigns WHERE keywords IS NOT NULL),
+     LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS pos)
+"""
+
+FILTER_LANGUAGE_SQL = """
+WITH latest AS (
+  SELECT post_id, lang FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY post_id
+      ORDER BY ingested_at DESC, text DESC NULLS LAST, created_at DESC NULLS LAST,
+               author_id DESC NULLS LAST, lang DESC NULLS LAST) AS rn
+    FROM posts) WHERE rn = 1)
+SELECT c.campaign_id, p.post_id
+FROM latest p JOIN (
+  SELECT campaign_id, CASE WHEN lang IN ('en', 'fr', 'es', 'pt') THEN lang ELSE 'en' END AS lang FROM campaigns
+) c ON p.lang = c.lang
+"""

@@ -48,3 +48,12 @@ def lexicon_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = load_lexicon(read_table(spark, data_dir, "lexicon"))
     kinds = lex.groupBy("lang", "word").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
     return kinds.where(F.size("kinds") > 1)
+
+
+# Reference SQL (DuckDB) for the lexicon jobs; the table is a view named lexicon.
+LOAD_LEXICON_SQL = "SELECT DISTINCT lang, kind, word FROM lexicon"
+
+LEXICON_OVERLAP_SQL = """
+SELECT lang, word, list_sort(list_distinct(list(kind))) AS kinds
+FROM lexicon GROUP BY lang, word HAVING count(DISTINCT kind) > 1
+"""

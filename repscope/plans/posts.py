@@ -162,3 +162,21 @@ def late_posts(spark: SparkSession, data_dir: str, delay_seconds: int = 30, wind
     window_end = F.window("created_at", f"{window_seconds} seconds").end
     late = rows.withColumn("watermark", watermark).where(window_end <= F.col("watermark"))
     return late.select("post_id", "ingested_at", "created_at", "watermark").distinct()
+
+
+# Reference SQL (DuckDB, UTC session) for the post jobs that plain SQL states
+# exactly; the tables are views named after them.
+DEDUP_POSTS_SQL = """
+SELECT post_id, created_at, ingested_at, author_id, lang, text FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY post_id
+    ORDER BY ingested_at DESC, text DESC NULLS LAST, created_at DESC NULLS LAST,
+             author_id DESC NULLS LAST, lang DESC NULLS LAST) AS rn
+  FROM posts)
+WHERE rn = 1
+"""
+
+POST_VOLUME_SQL = f"""
+SELECT lang, date_trunc('hour', created_at) AS hour, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors
+FROM ({DEDUP_POSTS_SQL}) GROUP BY lang, date_trunc('hour', created_at)
+"""
