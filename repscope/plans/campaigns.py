@@ -233,16 +233,17 @@ def score_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best- and worst-scored posts of each campaign (ties by id).
 
-    ``row_number() <= k`` is limited on the map side before the shuffle, so a
-    campaign holding most posts still sends only ``k`` rows per partition.
+    Each scored row is tagged for both sides inside its task, then ranked once
+    per (campaign, side); ``row_number() <= k`` is limited on the map side, so
+    a campaign holding most posts still sends only ``k`` rows per partition,
+    and the scoring upstream runs once.
     """
     rows = campaign_rows(spark, data_dir).select("campaign_id", "post_id", "score")
-    sides = []
-    for side, order in (("best", F.col("score").desc()), ("worst", F.col("score").asc())):
-        w = Window.partitionBy("campaign_id").orderBy(order, F.col("post_id").asc())
-        ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        sides.append(ranked.select("campaign_id", F.lit(side).alias("side"), F.col("rank").cast("int"), "post_id", "score"))
-    return sides[0].unionByName(sides[1])
+    sides = rows.select("*", F.explode(F.array(F.lit("best"), F.lit("worst"))).alias("side"))
+    order = F.when(F.col("side") == "best", -F.col("score")).otherwise(F.col("score"))
+    w = Window.partitionBy("campaign_id", "side").orderBy(order, F.col("post_id").asc())
+    ranked = sides.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("campaign_id", "side", F.col("rank").cast("int"), "post_id", "score")
 
 
 def export_legacy_store(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
