@@ -27,7 +27,7 @@ from repscope.functions.formats import row_key
 from repscope.functions.literals import sql_string, sql_string_array
 from repscope.functions.text import keyword_tokens
 from repscope.operators.scoring import score_tokens, scorable, with_tokens
-from repscope.sources.lexicon import InlineLexicon, inline_lexicon, resolve_lang
+from repscope.sources.lexicon import MAX_INLINE_ENTRIES, InlineLexicon, inline_lexicon, resolve_lang
 
 # Largest number of keyword alternatives inlined into the matching expression.
 MAX_INLINE_ALTERNATIVES = 50_000
@@ -156,13 +156,13 @@ def with_campaign_ids(posts: DataFrame, inline: InlineCampaigns, by_language: bo
 
 
 def match_posts(posts: DataFrame, campaigns: DataFrame, by_language: bool,
-                lang_col: str = "lang") -> DataFrame:
+                lang_col: str = "lang", max_alts: int = MAX_INLINE_ALTERNATIVES) -> DataFrame:
     """Pair each post carrying ``tokens`` with every campaign it matches.
 
     Returns the post columns plus ``campaign_id`` (one row per pair).  With
     ``by_language`` the post's ``lang_col`` must equal the campaign's language.
     """
-    inline = inline_campaigns(campaigns)
+    inline = inline_campaigns(campaigns, max_alts)
     if inline is not None:
         matched = with_campaign_ids(posts, inline, by_language, lang_col)
         return explode_list(matched, "campaign_ids", "campaign_id").drop("campaign_ids")
@@ -172,35 +172,43 @@ def match_posts(posts: DataFrame, campaigns: DataFrame, by_language: bool,
 def _match_by_token_join(posts: DataFrame, campaigns: DataFrame, by_language: bool, lang_col: str) -> DataFrame:
     """Inverted-index matching for very large campaign tables.
 
+    ``posts`` must have one row per ``post_id`` (deduplicated deliveries).
     Distinct post tokens are joined to keyword tokens; an alternative matches
-    when all of its tokens are hit.  Match-all campaigns are joined on the
-    language (or on a constant ``scope`` key when languages do not matter).
+    when all of its tokens are hit.  Match-all campaigns pair with the posts of
+    their language (or with every post when languages do not matter), which is
+    the result itself, one row per pair.  The pairs are then joined back to the
+    posts on ``post_id``.
     """
     alts = alternatives(campaigns).select(
         "campaign_id", F.col("lang").alias("_clang"), "position", "tokens", F.size("tokens").alias("_n")
     )
-    kw = alts.select("campaign_id", "_clang", "position", "_n", F.explode("tokens").alias("_tok"))
-    keyed = posts.withColumn("_pk", F.monotonically_increasing_id())
-    ptoks = explode_list(keyed.select("_pk", F.col(lang_col).alias("_plang"), F.array_distinct("tokens").alias("_d")),
-                         "_d", "_tok", "_pk", "_plang")
+    kw = explode_list(alts, "tokens", "_tok", "campaign_id", "_clang", "position", "_n")
+    ptoks = explode_list(
+        posts.select(F.col("post_id").alias("_pid"), F.col(lang_col).alias("_plang"),
+                     F.array_distinct("tokens").alias("_d")),
+        "_d", "_tok", "_pid", "_plang",
+    )
     cond = ptoks["_tok"] == kw["_tok"]
     if by_language:
         cond = cond & (ptoks["_plang"] == kw["_clang"])
-    hits = ptoks.join(kw, cond).groupBy("_pk", "campaign_id", "position", "_n").agg(F.count(F.lit(1)).alias("_c"))
-    pairs = hits.where(F.col("_c") == F.col("_n")).select("_pk", "campaign_id").distinct()
-    keyword_matched = keyed.join(pairs, "_pk")
+    hits = ptoks.join(kw, cond).groupBy("_pid", "campaign_id", "position", "_n").agg(F.count(F.lit(1)).alias("_c"))
+    keyword_pairs = hits.where(F.col("_c") == F.col("_n")).select("_pid", "campaign_id")
     everyone = campaign_langs(campaigns).where("match_all").select("campaign_id", F.col("lang").alias("_clang"))
+    post_langs = posts.select(F.col("post_id").alias("_pid"), F.col(lang_col).alias("_plang"))
     if by_language:
-        all_matched = keyed.join(everyone, keyed[lang_col] == everyone["_clang"]).drop("_clang")
+        all_pairs = post_langs.join(everyone, post_langs["_plang"] == everyone["_clang"]).select("_pid", "campaign_id")
     else:
-        all_matched = keyed.withColumn("_scope", F.lit(0)).join(
+        all_pairs = post_langs.withColumn("_scope", F.lit(0)).join(
             everyone.withColumn("_scope", F.lit(0)), "_scope"
-        ).drop("_scope", "_clang")
-    return keyword_matched.unionByName(all_matched).dropDuplicates(["_pk", "campaign_id"]).drop("_pk")
+        ).select("_pid", "campaign_id")
+    pairs = keyword_pairs.unionByName(all_pairs).distinct()
+    return posts.join(pairs, posts["post_id"] == pairs["_pid"]).drop("_pid")
 
 
 def score_campaign_posts(posts: DataFrame, campaigns: DataFrame, lexicon: DataFrame,
-                         inline: InlineCampaigns | None = None, lex: InlineLexicon | None = None) -> DataFrame:
+                         inline: InlineCampaigns | None = None, lex: InlineLexicon | None = None,
+                         max_alts: int = MAX_INLINE_ALTERNATIVES,
+                         max_entries: int = MAX_INLINE_ENTRIES) -> DataFrame:
     """Score deduplicated ``posts`` for every campaign they match.
 
     One row per (campaign, post) whose post language equals the campaign's
@@ -209,16 +217,19 @@ def score_campaign_posts(posts: DataFrame, campaigns: DataFrame, lexicon: DataFr
     ``row_key``, the word lists, their sizes and ``score``.
     """
     tokens = with_tokens(scorable(posts))
-    inline = inline if inline is not None else inline_campaigns(campaigns)
-    lex = lex if lex is not None else inline_lexicon(lexicon)
+    inline = inline if inline is not None else inline_campaigns(campaigns, max_alts)
+    lex = lex if lex is not None else inline_lexicon(lexicon, max_entries)
     if inline is not None:
         matched = with_campaign_ids(tokens, inline, by_language=True)
         # Posts no campaign tracks are scored on an empty list, i.e. for free.
         matched = matched.withColumn(
             "tokens", F.when(F.size("campaign_ids") > 0, F.col("tokens")).otherwise(F.array().cast("array<string>"))
         )
-        scored = explode_list(score_tokens(matched, lexicon, lex), "campaign_ids", "campaign_id")
+        scored = explode_list(score_tokens(matched, lexicon, lex, max_entries=max_entries), "campaign_ids",
+                              "campaign_id")
         scored = scored.drop("campaign_ids")
     else:
-        scored = score_tokens(match_posts(tokens, campaigns, by_language=True), lexicon, lex)
+        # Score each post once, then pair it with its campaigns.
+        scored = match_posts(score_tokens(tokens, lexicon, lex, max_entries=max_entries), campaigns,
+                             by_language=True, max_alts=0)
     return scored.withColumn("ts", F.col("created_at")).withColumn("row_key", row_key(F.col("campaign_id"), F.col("ts")))

@@ -24,7 +24,7 @@ from repscope.functions.arrays import posexplode_list
 from repscope.functions.literals import sql_ident, sql_in, sql_string
 from repscope.functions.scoring import branch, score
 from repscope.functions.text import with_tokens as add_tokens
-from repscope.sources.lexicon import LEXICON_LANGS, InlineLexicon, inline_lexicon, word_flags
+from repscope.sources.lexicon import LEXICON_LANGS, MAX_INLINE_ENTRIES, InlineLexicon, inline_lexicon, word_flags
 
 SCORE_COLUMNS = (
     "positive_words", "negative_words", "neutral_words", "n_positive", "n_negative", "n_neutral", "score",
@@ -147,12 +147,12 @@ def score_branch(df: DataFrame) -> Column:
 
 
 def score_tokens(df: DataFrame, lexicon: DataFrame, lex: InlineLexicon | None = None,
-                 method: str = "auto", lang_col: str = "lang") -> DataFrame:
+                 method: str = "auto", lang_col: str = "lang", max_entries: int = MAX_INLINE_ENTRIES) -> DataFrame:
     """Score rows that already carry ``tokens`` and a lexicon language."""
     if method not in ("auto", "array", "join"):
         raise ValueError(f"unknown scoring method {method!r}")
     if method != "join" and lex is None:
-        lex = inline_lexicon(lexicon)
+        lex = inline_lexicon(lexicon, max_entries)
     if method == "array" and lex is None:
         raise ValueError("lexicon too large to inline; use method='join'")
     if method == "join" or lex is None:
