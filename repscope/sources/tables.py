@@ -16,21 +16,6 @@ def table_path(data_dir: str, name: str) -> str:
     return alt if os.path.exists(alt) else path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a Parquet table; columns are pruned and filters pushed by Catalyst."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    A large table on a cluster has many splits and passes through untouched;
-    a single big unsplittable file (one row group) would otherwise put every
-    row of a narrow, CPU-heavy stage such as tokenisation into one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))
