@@ -51,11 +51,17 @@ def lower_text(text: Column) -> Column:
     return F.lower(text)
 
 
+# Links and astral code points in one pass.  Deleting astral code points
+# after links can only join pieces into a new "http" that neither order
+# removes, and a link containing an astral code point is removed whole either
+# way, so one left-to-right pass equals the two passes.
+LINK_OR_ASTRAL_PATTERN = LINK_PATTERN + "|" + ASTRAL_PATTERN
+
+
 def clean_text(text: Column) -> Column:
     """Lower-case, then delete line feeds, links and code points above U+FFFF."""
     no_lf = F.replace(lower_text(text), F.lit("\n"), F.lit(""))
-    no_links = F.regexp_replace(no_lf, LINK_PATTERN, "")
-    return F.regexp_replace(no_links, ASTRAL_PATTERN, "")
+    return F.regexp_replace(no_lf, LINK_OR_ASTRAL_PATTERN, "")
 
 
 def split_pieces(cleaned: Column) -> Column:

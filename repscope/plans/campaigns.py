@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list
 from repscope.functions.formats import (
-    SCORE_DECIMAL, exact_sum, minute, preview_time, round_mean, row_key, shortest_decimal,
+    exact_sum, minute, preview_time, round_mean, row_key, shortest_decimal,
 )
 from repscope.operators.campaigns import (
     alternatives, campaign_langs, inline_campaigns, keyword_pieces, match_posts, matched_alternatives,
@@ -23,9 +23,9 @@ from repscope.operators.campaigns import (
 from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
-from repscope.operators.scoring import score_branch, score_tokens, scorable, with_tokens
+from repscope.operators.scoring import score_branch, scorable, with_tokens
 from repscope.session import job_dir
-from repscope.sources.lexicon import LEXICON_LANGS, inline_lexicon, load_lexicon, resolve_lang
+from repscope.sources.lexicon import LEXICON_LANGS, load_lexicon, resolve_lang
 from repscope.sources.tables import read_table
 
 SCORED_COLUMNS = (

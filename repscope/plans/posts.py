@@ -6,11 +6,12 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list, posexplode_list
 from repscope.functions.formats import minute
+from repscope.operators.arrival import strict_prefix_max, window_end
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
 
 from repscope.functions.text import clean_text as clean_expr
@@ -134,33 +135,20 @@ def post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_posts(spark: SparkSession, data_dir: str, delay_seconds: int = 30, window_seconds: int = 30,
-               bucket_seconds: int = 60) -> DataFrame:
+def late_posts(spark: SparkSession, data_dir: str, delay_seconds: int = 30, window_seconds: int = 30) -> DataFrame:
     """Deliveries too late for a windowed aggregate with an allowed delay.
 
     A delivery's watermark is the largest ``created_at`` among deliveries
     ingested strictly earlier, minus the delay; it is late when the window of
-    its ``created_at`` ends at or before that watermark.
-
-    The running maximum is computed in two levels so that no task sees the
-    whole table: per ``bucket_seconds`` slice of ingestion time the slice
-    maximum is taken (a small table, one row per slice), a running maximum over
-    the slices gives each slice's prefix, and within each slice a window
-    ordered by ingestion time adds the earlier rows of the same slice.
+    its ``created_at`` ends at or before that watermark.  The running maximum
+    is computed without a global window (see :mod:`repscope.operators.arrival`).
     """
     posts = read_table(spark, data_dir, "posts").select("post_id", "created_at", "ingested_at")
-    micros = F.unix_micros("ingested_at")
-    rows = posts.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000))).withColumn("_us", micros)
-    per_bucket = rows.groupBy("_bucket").agg(F.max("created_at").alias("_bmax"))
-    prefix = per_bucket.withColumn(
-        "_before", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_bucket", "_before")
-    within = Window.partitionBy("_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_inside", F.max("created_at").over(within)).join(prefix, "_bucket")
-    seen = F.greatest(F.col("_inside"), F.col("_before"))
-    watermark = seen - F.make_dt_interval(secs=F.lit(delay_seconds))
-    window_end = F.window("created_at", f"{window_seconds} seconds").end
-    late = rows.withColumn("watermark", watermark).where(window_end <= F.col("watermark"))
+    seen = strict_prefix_max(posts, "ingested_at", "created_at", "_seen")
+    watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    late = seen.withColumn("watermark", watermark).where(
+        window_end(F.col("created_at"), window_seconds) <= F.col("watermark")
+    )
     return late.select("post_id", "ingested_at", "created_at", "watermark").distinct()
 
 

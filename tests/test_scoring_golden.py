@@ -107,3 +107,19 @@ def test_rounding_divides_first(spark, p, n, z, expected):
     text = " ".join(["good"] * p + ["bad"] * n + ["x"] * z)
     posts = spark.createDataFrame([(1, "en", text)], "post_id long, lang string, text string")
     assert score_posts(posts, _lexicon(spark)).first()["score"] == expected
+
+
+@pytest.mark.parametrize("text", [
+    "a http://x\U0001F600y b", "htt\U0001F600p://x b", "\U0001F600http://x b", "http\U0001F600 b",
+    "xhttp://a\nb c", "http", "http http://z", "a\U0001F600\U0001F601b",
+])
+def test_one_pass_cleaning_equals_two_passes(spark, text):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from repscope.functions.text import clean_text
+
+    two = re.sub("[\U00010000-\U0010ffff]", "", re.sub(r"http[^ \t\n\x0b\x0c\r]+", "", text.lower().replace("\n", "")))
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(clean_text(F.col("t"))).first()[0] == two
