@@ -18,7 +18,7 @@ from repscope.functions.formats import (
 )
 from repscope.operators.campaigns import (
     alternatives, campaign_langs, inline_campaigns, keyword_pieces, match_posts, matched_alternatives,
-    score_campaign_posts, with_campaign_ids, with_keyword_hits,
+    score_campaign_posts, with_campaign_ids, with_keyword_hits, write_keyword_files,
 )
 from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
@@ -95,13 +95,6 @@ def campaign_keywords(spark: SparkSession, data_dir: str, out_path: str | None =
     return pieces
 
 
-def write_keyword_files(pieces: DataFrame, path: str) -> None:
-    """One text file per campaign (``campaign_id=<id>/``), a keyword per line."""
-    (pieces.repartition("campaign_id").sortWithinPartitions("campaign_id", "position")
-     .select("campaign_id", F.col("keyword").alias("value"))
-     .write.mode("overwrite").partitionBy("campaign_id").text(path))
-
-
 def _tokens_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = dedup_posts(read_table(spark, data_dir, "posts")).where(F.col("text").isNotNull())
     return with_tokens(posts)

@@ -117,3 +117,34 @@ def test_split_cell(spark):
     assert [r[0] for r in df.select(split_cell(F.col("c"))).collect()] == [
         None, [], ["a"], ["", "a"], ["a", "", "b"],
     ]
+
+
+def test_scored_table_rerun_replaces_rows(spark, data_root, tmp_path):
+    import os
+
+    from repscope.plans import campaigns
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "scored")
+    first = campaigns.score_campaigns(spark, data_dir, out).count()
+    again = campaigns.score_campaigns(spark, data_dir, out)
+    assert again.count() == first
+    assert again.select("campaign_id", "post_id").distinct().count() == first
+    assert sorted(os.listdir(out))[0].startswith("campaign_id=") or "_SUCCESS" in os.listdir(out)
+
+
+def test_export_writes_legacy_cells(spark, data_root, tmp_path):
+    import os
+
+    from repscope.plans import campaigns
+
+    data_dir = os.path.join(data_root, "odd")
+    rows = {(r["row_key"], r["post_id"]): r for r in campaigns.campaign_rows(spark, data_dir).collect()}
+    exported = campaigns.export_legacy_store(spark, data_dir, str(tmp_path / "legacy")).collect()
+    assert len(exported) == len(rows)
+    for e in exported:
+        r = rows[(e["row_key"], e["post_id"])]
+        assert e["positive_words"] == ",".join(r["positive_words"])
+        assert e["neutral_words"] == ",".join(r["neutral_words"])
+        assert float(e["eval"]) == r["score"] and "e" not in e["eval"].lower() and "." in e["eval"]
+        assert e["written_minute"] == r["ts"].strftime("%Y-%m-%d-%H-%M")
