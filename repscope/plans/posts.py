@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list, posexplode_list
-from repscope.functions.formats import minute
+from repscope.functions.formats import exact_sum, minute, round_mean
 from repscope.operators.arrival import strict_prefix_max, window_end
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
 
@@ -152,6 +152,25 @@ def late_posts(spark: SparkSession, data_dir: str, delay_seconds: int = 30, wind
     return late.select("post_id", "ingested_at", "created_at", "watermark").distinct()
 
 
+def author_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author over all scored posts: posts, positive and negative posts,
+    exact mean score and first and last post minute.
+
+    Shows which accounts drive reputation (one bot can write a large share of
+    all posts).  A hot author costs no more than others: the aggregation is
+    combined on the map side before the shuffle.
+    """
+    rows = scored_posts(spark, data_dir)
+    return rows.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("score") > 0).alias("n_positive"),
+        F.count_if(F.col("score") < 0).alias("n_negative"),
+        round_mean(exact_sum(F.col("score")), F.count(F.lit(1))).alias("evaluation"),
+        minute(F.min("created_at")).alias("start_date"),
+        minute(F.max("created_at")).alias("stop_date"),
+    )
+
+
 # Reference SQL (DuckDB, UTC session) for the post jobs that plain SQL states
 # exactly; the tables are views named after them.
 DEDUP_POSTS_SQL = """

@@ -220,3 +220,21 @@ def test_legacy_store_jobs(spark, data_root):
         assert ("date_mismatch" in problems[key]) == (row["written_minute"] is not None and row["written_minute"] != minute)
         cells = [row[c] for c in ("written_minute", "positive_words", "negative_words", "neutral_words", "eval")]
         assert ("missing_cell" in problems[key]) == any(c is None for c in cells)
+
+
+def test_author_reputation(spark, case):
+    data_dir, _ = case
+    per_author = defaultdict(list)
+    for p in brute.scored_posts(data_dir).values():
+        per_author[p["author_id"]].append(p)
+    got = {r["author_id"]: r for r in posts.author_reputation(spark, data_dir).collect()}
+    assert set(got) == set(per_author)
+    for author, items in per_author.items():
+        g = got[author]
+        scores = [p["score"] for p in items]
+        assert (g["n_posts"], g["n_positive"], g["n_negative"]) == (
+            len(items), sum(s > 0 for s in scores), sum(s < 0 for s in scores))
+        assert g["evaluation"] == brute.round_mean(scores)
+        times = sorted(brute.utc(p["created_at"]) for p in items)
+        assert (g["start_date"], g["stop_date"]) == (
+            times[0].strftime("%Y-%m-%d-%H-%M"), times[-1].strftime("%Y-%m-%d-%H-%M"))
