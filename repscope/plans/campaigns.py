@@ -23,7 +23,7 @@ from repscope.operators.campaigns import (
 from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
-from repscope.operators.scoring import score_branch, scorable, with_tokens
+from repscope.operators.scoring import score_branch, score_tokens, scorable, with_tokens
 from repscope.session import job_dir
 from repscope.sources.lexicon import LEXICON_LANGS, load_lexicon, resolve_lang
 from repscope.sources.tables import read_table
@@ -142,6 +142,53 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign keyword alternative: the reputation report of the scored
+    posts in the campaign's language that it matches (posts, top five
+    positive and negative words, mean score, first and last minute), to see
+    which keywords drive a campaign's score.  Alternatives matching nothing
+    report zero posts.
+
+    Each post is scored once; its matching alternatives are found in its own
+    row and the report is one partially aggregated pass.
+    """
+    campaigns_df = read_table(spark, data_dir, "campaigns")
+    lexicon = read_table(spark, data_dir, "lexicon")
+    alts = alternatives(campaigns_df).select("campaign_id", "position", "keyword")
+    inline = inline_campaigns(campaigns_df)
+    posts = dedup_posts(read_table(spark, data_dir, "posts"))
+    tokens = with_tokens(scorable(posts))
+    if inline is not None:
+        found = with_keyword_hits(tokens, inline).withColumn("_alts", matched_alternatives(inline, F.col("lang")))
+        found = found.withColumn(
+            "tokens", F.when(F.size("_alts") > 0, F.col("tokens")).otherwise(F.array().cast("array<string>"))
+        )
+        scored = score_tokens(found.drop("_hits"), lexicon)
+        rows = explode_list(scored, "_alts", "a").select(
+            "a.campaign_id", "a.position", "positive_words", "negative_words", "score", "created_at"
+        )
+    else:
+        kw = alternatives(campaigns_df).select(
+            "campaign_id", "position", F.col("lang").alias("_cl"), F.size("tokens").alias("_n"),
+            F.explode("tokens").alias("_tok"),
+        )
+        scored = score_tokens(tokens, lexicon)
+        ptoks = explode_list(scored.select("post_id", "lang", F.array_distinct("tokens").alias("_d")), "_d", "_tok",
+                             "post_id", "lang")
+        hits = ptoks.join(kw, (ptoks["_tok"] == kw["_tok"]) & (ptoks["lang"] == kw["_cl"]))
+        per_post = hits.groupBy("post_id", "campaign_id", "position", "_n").agg(F.count(F.lit(1)).alias("_c"))
+        pairs = per_post.where(F.col("_c") == F.col("_n")).select("post_id", "campaign_id", "position")
+        rows = scored.join(pairs, "post_id").select(
+            "campaign_id", "position", "positive_words", "negative_words", "score", "created_at"
+        )
+    rep = report_op(rows, ["campaign_id", "position"], F.col("positive_words"), F.col("negative_words"),
+                    F.col("score"), F.col("created_at"), all_keys=alts, date_format=minute)
+    return alts.join(rep, ["campaign_id", "position"]).select(
+        "campaign_id", "position", "keyword", F.col("n_rows").alias("n_posts"), "top_positive", "top_negative",
+        "evaluation", "start_date", "stop_date",
+    )
+
+
 def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of campaigns that score the same posts, with the shared count.
 

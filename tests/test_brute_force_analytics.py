@@ -238,3 +238,25 @@ def test_author_reputation(spark, case):
         times = sorted(brute.utc(p["created_at"]) for p in items)
         assert (g["start_date"], g["stop_date"]) == (
             times[0].strftime("%Y-%m-%d-%H-%M"), times[-1].strftime("%Y-%m-%d-%H-%M"))
+
+
+def test_campaign_keyword_report(spark, case):
+    data_dir, _ = case
+    scored = brute.scored_posts(data_dir)
+    expected = {}
+    for c in brute.table(data_dir, "campaigns"):
+        if c["keywords"] is None:
+            continue
+        lang = brute.resolved(c["lang"])
+        for pos, piece in enumerate(c["keywords"].split(",")):
+            toks = {t for t in brute.py_tokenize(piece) if t}
+            if not toks:
+                continue
+            hit = [p for p in scored.values() if p["lang"] == lang and toks <= set(p["tokens"])]
+            pos_c = Counter(w for p in hit for w in p["positive_words"] if w)
+            expected[(c["campaign_id"], pos)] = (piece, len(hit), brute.top5(pos_c),
+                                                 brute.round_mean([p["score"] for p in hit]))
+    got = {(r["campaign_id"], r["position"]): (r["keyword"], r["n_posts"],
+                                               [(e["word"], e["count"]) for e in r["top_positive"]], r["evaluation"])
+           for r in campaigns.campaign_keyword_report(spark, data_dir).collect()}
+    assert got == expected
