@@ -260,3 +260,44 @@ def test_campaign_keyword_report(spark, case):
                                                [(e["word"], e["count"]) for e in r["top_positive"]], r["evaluation"])
            for r in campaigns.campaign_keyword_report(spark, data_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_tables(spark, data_root, folder):
+    from repscope.functions.text import py_clean_text
+
+    data_dir = os.path.join(data_root, folder)
+    latest = [p for p in brute.latest_posts(data_dir) if p["text"] is not None]
+    clean = {r["post_id"]: r["clean_text"] for r in posts.clean_text(spark, data_dir).collect()}
+    assert clean == {p["post_id"]: py_clean_text(p["text"]) for p in latest}
+    tokens = defaultdict(dict)
+    for r in posts.tokenize_posts(spark, data_dir).collect():
+        tokens[r["post_id"]][r["position"]] = r["token"]
+    expected = {p["post_id"]: dict(enumerate(brute.py_tokenize(p["text"]))) for p in latest}
+    assert {k: v for k, v in expected.items() if v} == dict(tokens)
+
+
+def test_word_polarity_table(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    sets = brute.lexicon_sets(data_dir)
+    expected = {}
+    for pid, p in brute.scored_posts(data_dir).items():
+        for i, t in enumerate(p["tokens"]):
+            if t not in sets[(p["lang"], "stop")]:
+                expected[(pid, i)] = (p["lang"], t, t in sets[(p["lang"], "positive")], t in sets[(p["lang"], "negative")])
+    got = {(r["post_id"], r["position"]): (r["lang"], r["token"], r["is_positive"], r["is_negative"])
+           for r in posts.word_polarity_table(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_campaign_lang_mix(spark, case):
+    data_dir, _ = case
+    latest = [p for p in brute.latest_posts(data_dir) if p["text"] is not None]
+    expected = {}
+    for c in brute.table(data_dir, "campaigns"):
+        alts = brute.alternatives(c["keywords"])
+        langs = Counter(p["lang"] for p in latest if brute.matches(brute.py_tokenize(p["text"]), alts))
+        for lang, n in langs.items():
+            expected[(c["campaign_id"], lang)] = (n, lang == brute.resolved(c["lang"]))
+    got = {(r["campaign_id"], r["lang"]): (r["n_posts"], r["kept"]) for r in campaigns.campaign_lang_mix(spark, data_dir).collect()}
+    assert got == expected
