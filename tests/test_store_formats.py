@@ -148,3 +148,15 @@ def test_export_writes_legacy_cells(spark, data_root, tmp_path):
         assert e["neutral_words"] == ",".join(r["neutral_words"])
         assert float(e["eval"]) == r["score"] and "e" not in e["eval"].lower() and "." in e["eval"]
         assert e["written_minute"] == r["ts"].strftime("%Y-%m-%d-%H-%M")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_twice_equals_one_full_scoring(spark, data_root, tmp_path, folder):
+    import os
+
+    from repscope.plans import campaigns
+
+    data_dir = os.path.join(data_root, folder)
+    merged = campaigns.upsert_scored(spark, data_dir, out_dir=str(tmp_path / "upsert"))
+    full = campaigns.score_campaigns(spark, data_dir, str(tmp_path / "full"))
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
