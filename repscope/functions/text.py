@@ -3,7 +3,7 @@
 Everything here is a built-in expression, so it runs inside whole-stage
 code generation, per row, with no shuffle and no Python worker.
 
-The rules reproduce the historical scorer exactly, quirks included:
+The rules are exact, quirks included:
 
 * text is lower-cased with full Unicode case mapping (no locale rules);
 * every line feed is deleted (which glues the words on either side);

@@ -444,7 +444,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
-# Reference SQL (DuckDB) for the campaign jobs that plain SQL states exactly;
+# DuckDB SQL stating what the campaign jobs return where plain SQL states it exactly;
 # the tables are views named after them.
 RESOLVED_CAMPAIGNS_SQL = """
 SELECT campaign_id, CASE WHEN lang IN ('en', 'fr', 'es', 'pt') THEN lang ELSE 'en' END AS lang FROM campaigns

@@ -50,7 +50,7 @@ def lexicon_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds.where(F.size("kinds") > 1)
 
 
-# Reference SQL (DuckDB) for the lexicon jobs; the table is a view named lexicon.
+# DuckDB SQL stating what the lexicon jobs return; the table is a view named lexicon.
 LOAD_LEXICON_SQL = "SELECT DISTINCT lang, kind, word FROM lexicon"
 
 LEXICON_OVERLAP_SQL = """

@@ -171,7 +171,7 @@ def author_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, UTC session) for the post jobs that plain SQL states
+# DuckDB SQL (UTC session) stating what the post jobs return where plain SQL states
 # exactly; the tables are views named after them.
 DEDUP_POSTS_SQL = """
 SELECT post_id, created_at, ingested_at, author_id, lang, text FROM (
