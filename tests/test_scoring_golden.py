@@ -113,7 +113,7 @@ def test_rounding_divides_first(spark, p, n, z, expected):
     "a http://x\U0001F600y b", "htt\U0001F600p://x b", "\U0001F600http://x b", "http\U0001F600 b",
     "xhttp://a\nb c", "http", "http http://z", "a\U0001F600\U0001F601b",
 ])
-def test_one_pass_cleaning_equals_two_passes(spark, text):
+def test_cleaning_follows_the_rule_in_order(spark, text):
     import re
 
     from pyspark.sql import functions as F
