@@ -187,3 +187,16 @@ POST_VOLUME_SQL = f"""
 SELECT lang, date_trunc('hour', created_at) AS hour, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors
 FROM ({DEDUP_POSTS_SQL}) GROUP BY lang, date_trunc('hour', created_at)
 """
+
+LATE_POSTS_SQL = """
+WITH seen AS (
+  SELECT post_id, ingested_at, created_at,
+         max(created_at) OVER (ORDER BY ingested_at
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS seen_max
+  FROM posts)
+SELECT DISTINCT post_id, ingested_at, created_at, seen_max - INTERVAL 30 SECOND AS watermark
+FROM seen
+WHERE seen_max IS NOT NULL
+  AND make_timestamp(CAST((floor(epoch_us(created_at) / 30000000) + 1) * 30000000 AS BIGINT))
+      <= seen_max - INTERVAL 30 SECOND
+"""
