@@ -160,3 +160,33 @@ def test_upsert_twice_equals_one_full_scoring(spark, data_root, tmp_path, folder
     merged = campaigns.upsert_scored(spark, data_dir, out_dir=str(tmp_path / "upsert"))
     full = campaigns.score_campaigns(spark, data_dir, str(tmp_path / "full"))
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_validation_finds_each_problem(spark, tmp_path):
+    from repscope.plans import store
+    from tests.compare import duck, duck_rows, spark_rows
+
+    t = dt.datetime(2024, 1, 1, 0, 0, 1, 5000)
+    rows = [
+        ("c12024010100000105", t, "2024-01-01-00-00", "good", "", "", "50.0"),        # fits one reading of ''
+        ("c12024010100000205", t, "2024-01-01-00-00", "good", "", "", "75.0"),        # disagrees with the rule
+        ("c12024010100000305", t, "2024-01-01-00-00", "good", "", "x", "abc"),        # unreadable score
+        ("zz2024010100000105", t, "2024-01-01-00-00", "", "bad", "x", "-50.0"),       # no such campaign
+        ("c12024010100000405", t, "2024-01-01-00-07", "", "bad", "x", "-50.0"),       # wrong minute
+        ("c12024010100000505", t, "2024-01-01-00-00", "", "bad", None, "-100.0"),     # missing cell
+        ("c12024010100000605", t, "2024-01-01-00-00", "good,,x", "a", "", "100.0"),   # empty pieces count
+    ]
+    spark.createDataFrame(rows, STORE).write.parquet(str(tmp_path / "stored_scores.parquet"))
+    spark.createDataFrame([("c1", "en", "x", t)], "campaign_id string, lang string, keywords string, created_at timestamp") \
+        .write.parquet(str(tmp_path / "campaigns.parquet"))
+    for name in ("posts", "feed_lines", "lexicon"):
+        spark.createDataFrame([], "x int").write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = store.validate_stored_scores(spark, str(tmp_path))
+    assert sorted((r["row_key"], r["problem"]) for r in got.collect()) == sorted([
+        ("c12024010100000205", "eval_mismatch"),
+        ("c12024010100000305", "bad_eval"),
+        ("zz2024010100000105", "unknown_campaign"),
+        ("c12024010100000405", "date_mismatch"),
+        ("c12024010100000505", "missing_cell"),
+    ])
+    assert spark_rows(got) == duck_rows(duck(str(tmp_path)), store.VALIDATE_STORED_SCORES_SQL, got.columns)
