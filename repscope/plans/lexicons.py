@@ -57,3 +57,21 @@ LEXICON_OVERLAP_SQL = """
 SELECT lang, word, list_sort(list_distinct(list(kind))) AS kinds
 FROM lexicon GROUP BY lang, word HAVING count(DISTINCT kind) > 1
 """
+
+LEXICON_AUDIT_SQL = r"""
+WITH lex AS (SELECT DISTINCT lang, kind, word FROM lexicon),
+flags AS (
+  SELECT lang, word, bool_or(kind = 'stop') AS is_stop, bool_or(kind = 'positive') AS is_pos,
+         bool_or(kind = 'negative') AS is_neg
+  FROM lex GROUP BY lang, word),
+stats AS (
+  SELECT l.lang, l.kind, count(*) AS distinct_entries,
+    count(*) FILTER (WHERE regexp_matches(l.word,
+        '[ \t\n\x0B\f\r\x{FE0F}\[\]:,;''.<>=+!?\-/*@#|&()"“‘’»–❤⛽✅]|[\x{10000}-\x{10FFFF}]|http[^ \t\n\x0B\f\r]')
+      OR lower(l.word) <> l.word) AS unmatchable,
+    count(*) FILTER (WHERE l.kind IN ('positive', 'negative') AND f.is_stop) AS also_stop,
+    count(*) FILTER (WHERE l.kind IN ('positive', 'negative') AND f.is_pos AND f.is_neg) AS in_both
+  FROM lex l JOIN flags f USING (lang, word) GROUP BY l.lang, l.kind),
+entries AS (SELECT lang, kind, count(*) AS entries FROM lexicon GROUP BY lang, kind)
+SELECT lang, kind, entries, distinct_entries, unmatchable, also_stop, in_both FROM entries JOIN stats USING (lang, kind)
+"""
