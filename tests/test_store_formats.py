@@ -190,3 +190,16 @@ def test_validation_finds_each_problem(spark, tmp_path):
         ("c12024010100000505", "missing_cell"),
     ])
     assert spark_rows(got) == duck_rows(duck(str(tmp_path)), store.VALIDATE_STORED_SCORES_SQL, got.columns)
+
+
+def test_sampling_everything_gives_the_full_report(spark, data_root):
+    import os
+
+    from repscope.plans import store
+
+    data_dir = os.path.join(data_root, "odd")
+    full = store.store_report(spark, data_dir).first().asDict(recursive=True)
+    sampled = store.sampled_report(spark, data_dir, fraction=1.0).first().asDict(recursive=True)
+    assert sampled.pop("fraction") == 1.0
+    assert sampled.pop("n_sampled") == store.latest_by_key(spark, data_dir).count()
+    assert sampled == full
