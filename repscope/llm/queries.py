@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repscope.llm import piece_lattice, quality_classifier, quality_rules, token_files
+from repscope.llm import jaccard_join, piece_lattice, quality_classifier, quality_rules, token_files
 from repscope.session import job_dir
 from repscope.sources.tables import read_table
 
@@ -45,3 +45,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best segmentation of each document into vocabulary pieces, and how the next best differ."""
     return piece_lattice.encode_pieces(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: each document's class and number of similar documents."""
+    return jaccard_join.jaccard_join(read_table(spark, data_dir, "documents"))
