@@ -12,10 +12,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repscope.llm import jaccard_join, piece_lattice, quality_classifier, quality_rules, token_files
+from repscope.llm import (
+    decontamination, jaccard_join, page_text, piece_lattice, quality_classifier, quality_rules, surrogates, token_files, url_filter, web_archive,
+)
 from repscope.session import job_dir
 from repscope.sources.tables import read_table
 
+URL_RULES_SQL = """
+SELECT * FROM VALUES
+  ('com', '/', 'allow'),
+  ('example.com', '/en/', 'block'),
+  ('www.example.com', '/en/', 'allow'),
+  ('net', '/es/', 'block'),
+  ('net', '/fr/', 'block')
+AS rules(host, path, verdict)
+"""
+
 
 def vocabulary(name: str) -> str:
     """Path of a vocabulary file in ``TOKENIZER_DIR``."""
@@ -50,3 +62,32 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: each document's class and number of similar documents."""
     return jaccard_join.jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, one row per document and item."""
+    return decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path and verdict under the rules for its address."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), spark.sql(URL_RULES_SQL))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without markup and everything around the article."""
+    pages = read_table(spark, data_dir, "pages")
+    return page_text.extract_text(pages, ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by surrogates."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, key=os.environ.get("SURROGATE_KEY", "documents")).select("doc_id", "text", "n_entities")
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and read them back: size, digest and kind of each record."""
+    archives = web_archive.write_archives(read_table(spark, data_dir, "pages"), job_dir(spark, "archives"))
+    chunks = web_archive.read_chunks(archives, with_data=False)
+    return chunks.where("is_last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
