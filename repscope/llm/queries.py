@@ -34,6 +34,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates depend on, from ``SURROGATE_KEY``; without it they can be linked by anyone."""
+    return os.environ.get("SURROGATE_KEY", "documents")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from three quarters of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -83,7 +88,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced by surrogates."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(docs, key=os.environ.get("SURROGATE_KEY", "documents")).select("doc_id", "text", "n_entities")
+    return surrogates.replace_entities(docs, surrogate_key()).select("doc_id", "text", "n_entities")
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
