@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,15 +72,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash's multiplier and of its inverse."""
+    powers, inverse = np.full(n, BASE), np.full(n, INVERSE)
+    powers[0] = inverse[0] = 1
+    return np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+
+
 def span_hashes(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, the same in every batch and process."""
     n = len(texts.data)
     if not n or not len(start):
         return np.zeros(len(start), np.uint64)
-    powers, inverse = np.full(n + 1, BASE), np.full(n + 1, INVERSE)
-    powers[0] = inverse[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    np.multiply.accumulate(inverse, out=inverse)
+    powers, inverse = _powers(1 << n.bit_length())
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((texts.data.astype(np.uint64) + np.uint64(1)) * powers[:n], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start])
@@ -175,7 +181,7 @@ def count_by(first: np.ndarray, flags: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[first])
 
 
-def map_texts(batches: Iterator[pa.RecordBatch], name: str, rows: Callable[[pa.RecordBatch, Texts], pa.RecordBatch], most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def map_texts(batches: Iterator[pa.RecordBatch], name: str, rows: Callable[[pa.RecordBatch, Texts], pa.RecordBatch], most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Apply ``rows`` to slices of the batches that hold about ``most_bytes`` of text each.
 
     A longer text forms a slice of its own.
