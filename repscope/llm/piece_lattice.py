@@ -16,6 +16,7 @@ repeated results; other columns are ignored.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -54,7 +55,7 @@ class PieceModel:
             spelled[i] = bytes([byte])
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelling_bounds = np.concatenate([[0], np.cumsum(list(map(len, spelled)))])
-        self.gaps: dict[bytes, float] = {}
+        self.scores = array("d")  # of each remembered part: best score, and by how much the second best falls behind
         self.memo = w.Memo(self._best)
 
     def lattice(self, text: str) -> tuple[list[float], list[list[tuple[int, object, float]]]]:
@@ -97,13 +98,13 @@ class PieceModel:
         return found
 
     def _best(self, parts: list[bytes]) -> list[list[int]]:
-        """Best ids of each part; remembers by how much the second best falls behind."""
+        """Best ids of each part; remembers its scores in the same order."""
         if not self.memo.place:
-            self.gaps.clear()
+            self.scores = array("d")
         out = []
         for part in parts:
             found = self.segmentations(part.decode("utf-8", "replace"), 2)
-            self.gaps[part] = (found[0][0], found[0][0] - found[1][0] if len(found) > 1 else NO_ALTERNATIVE)
+            self.scores.extend((found[0][0], found[0][0] - found[1][0] if len(found) > 1 else NO_ALTERNATIVE))
             out.append(found[0][1])
         return out
 
@@ -125,8 +126,9 @@ class PieceModel:
         """For each text: its best ids, the scores of the ``n`` best segmentations, and where the others differ."""
         texts, bounds = self.parts(texts)
         which, distinct = w.distinct(texts.data, bounds)
-        ids, begins = self.memo.expand(which, distinct)
-        scores = np.array([self.gaps[x] for x in distinct]).reshape(-1, 2)
+        places = self.memo.lookup(distinct)
+        ids, begins = w.gather(self.memo.flat, self.memo.bounds[: len(self.memo.place) + 1], places[which])
+        scores = np.array(self.scores).reshape(-1, 2)[places]
         part_of = np.searchsorted(bounds[:-1], texts.bounds)
         for a, b in zip(part_of[:-1], part_of[1:]):
             best = float(scores[which[a:b], 0].sum())

@@ -138,9 +138,12 @@ class Memo:
     """Remembers a list of numbers for each distinct piece of text, within a bounded memory.
 
     ``compute`` gets the pieces not seen yet and returns one list for each. When more than
-    ``limit`` pieces are held, all are forgotten and computed again as they turn up.
+    ``limit`` pieces are held, all are forgotten and computed again as they turn up. A worker
+    process that goes on to another job's memo forgets the one before.
     """
 
+    latest: Memo | None = None
+
     def __init__(self, compute: Callable[[list[bytes]], list[list[int]]], limit: int = 1_000_000, dtype=np.int32):
         self.compute, self.limit, self.dtype = compute, limit, dtype
         self.clear()
@@ -165,6 +168,10 @@ class Memo:
 
     def lookup(self, pieces: list[bytes]) -> np.ndarray:
         """Numbers i such that piece k's list is ``flat[bounds[i]:bounds[i + 1]]``; valid until the next call."""
+        if Memo.latest is not self:
+            if Memo.latest is not None:
+                Memo.latest.clear()
+            Memo.latest = self
         if len(self.place) + len(pieces) > self.limit:
             self.clear()
         self._add([x for x in pieces if x not in self.place])
