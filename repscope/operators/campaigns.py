@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list
 from repscope.functions.formats import row_key
-from repscope.functions.literals import sql_string, sql_string_array
+from repscope.functions.literals import sql_in, sql_string, sql_string_array
 from repscope.functions.text import keyword_tokens
 from repscope.operators.scoring import score_tokens, scorable, with_tokens
 from repscope.sources.lexicon import MAX_INLINE_ENTRIES, InlineLexicon, inline_lexicon, resolve_lang
@@ -118,13 +118,12 @@ def _alts_literal(inline: InlineCampaigns) -> Column:
 def with_keyword_hits(posts: DataFrame, inline: InlineCampaigns, tokens_col: str = "tokens") -> DataFrame:
     """Add ``_hits``: the post's distinct tokens that occur in any keyword.
 
-    A hashed set intersection per post; computed once so that the per-alternative
-    tests below only scan this (usually empty) list.
+    Each token is looked up in a hashed set that is built once per task, so the cost of
+    a post does not depend on the number of keywords. Computed once, so that the
+    per-alternative tests below only scan this (usually empty) list.
     """
-    all_tokens = inline.all_tokens
-    hits = (F.array_intersect(F.col(tokens_col), F.expr(sql_string_array(all_tokens)))
-            if all_tokens else F.array().cast("array<string>"))
-    return posts.withColumn("_hits", hits)
+    looked_up = F.expr(f"filter(`{tokens_col}`, t -> {sql_in('t', inline.all_tokens)})")
+    return posts.withColumn("_hits", F.array_distinct(looked_up))
 
 
 def matched_alternatives(inline: InlineCampaigns, lang: Column | None) -> Column:

@@ -9,7 +9,7 @@ from its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list
@@ -25,6 +25,7 @@ from repscope.operators.legacy import join_words
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
 from repscope.operators.scoring import score_branch, score_tokens, scorable, with_tokens
 from repscope.session import job_dir
+from repscope.sources.feed import deleted_posts
 from repscope.sources.lexicon import LEXICON_LANGS, load_lexicon, resolve_lang
 from repscope.sources.tables import read_table
 
@@ -44,15 +45,22 @@ def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_campaign_posts(posts, read_table(spark, data_dir, "campaigns"), read_table(spark, data_dir, "lexicon"))
 
 
-def write_scored(rows: DataFrame, path: str) -> None:
+def write_scored(rows: DataFrame, path: str, campaigns: DataFrame | None = None) -> None:
     """Write scored rows partitioned by campaign.  Only the campaigns present
-    in ``rows`` are replaced, so a rerun never duplicates a campaign's rows."""
-    (rows.select(*SCORED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    in ``rows`` are replaced, so a rerun never duplicates a campaign's rows.
+
+    With ``campaigns``, all of these are replaced, also those that no longer match
+    a post: each partition then holds one more row without a post, which
+    :func:`read_scored` leaves out."""
+    rows = rows.select(*SCORED_COLUMNS)
+    if campaigns is not None:
+        rows = rows.unionByName(campaigns.select("campaign_id").distinct(), allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("campaign_id").parquet(path))
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCORED_SCHEMA).parquet(path).select(*SCORED_COLUMNS)
+    return spark.read.schema(SCORED_SCHEMA).parquet(path).where("post_id is not null").select(*SCORED_COLUMNS)
 
 
 def score_campaigns(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -60,7 +68,7 @@ def score_campaigns(spark: SparkSession, data_dir: str, out_path: str | None = N
     posts and store one keyed row per campaign and post, partitioned by
     campaign.  Returns the stored table."""
     out_path = out_path or job_dir(spark, "scored")
-    write_scored(campaign_rows(spark, data_dir), out_path)
+    write_scored(campaign_rows(spark, data_dir), out_path, read_table(spark, data_dir, "campaigns"))
     return read_scored(spark, out_path)
 
 
@@ -481,3 +489,38 @@ FROM latest p JOIN (
   SELECT campaign_id, CASE WHEN lang IN ('en', 'fr', 'es', 'pt') THEN lang ELSE 'en' END AS lang FROM campaigns
 ) c ON p.lang = c.lang
 """
+
+
+def reputation_alerts(spark: SparkSession, data_dir: str, baseline: int = 24, factor: int = 3) -> DataFrame:
+    """Hours in which a campaign gets far more negative posts than the ``baseline`` hours before suggest.
+
+    ``expected`` is the hour's posts times the earlier share of negative ones. An hour is
+    reported if it exceeds that by more than ``factor`` times the square root of the larger
+    of ``expected`` and 1."""
+    hours = campaign_rows(spark, data_dir).groupBy("campaign_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count("*").alias("n_posts"), F.count_if(F.col("score") < 0).alias("n_negative")
+    )
+    before = Window.partitionBy("campaign_id").orderBy((F.unix_timestamp("hour") / 3600).cast("long")).rangeBetween(-baseline, -1)
+    hours = hours.withColumns({"b": F.sum("n_posts").over(before), "bad": F.sum("n_negative").over(before)}).where("b > 0")
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(12,0)")
+
+    # Both sides times the earlier posts, so that only whole numbers are compared.
+    excess = exact("n_negative") * exact("b") - exact("n_posts") * exact("bad")
+    allowed = factor * factor * exact("b") * F.greatest(exact("n_posts") * exact("bad"), exact("b").cast("decimal(25,0)"))
+    return hours.where((excess > 0) & (excess * excess > allowed)).select(
+        "campaign_id", "hour", "n_posts", "n_negative", (F.col("n_posts") * F.col("bad") / F.col("b")).alias("expected")
+    )
+
+
+def apply_deletions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored table without the posts that a deletion notice of the feed names.
+
+    The deleted ids are kept beside the table, under ``out_dir``, so that later deliveries
+    of these posts can be left out."""
+    out_dir = out_dir or job_dir(spark, "deletions")
+    deleted_posts(read_table(spark, data_dir, "feed_lines")).write.mode("overwrite").parquet(f"{out_dir}/deleted")
+    rows = campaign_rows(spark, data_dir).join(spark.read.parquet(f"{out_dir}/deleted"), "post_id", "left_anti")
+    write_scored(rows, f"{out_dir}/scored", read_table(spark, data_dir, "campaigns"))
+    return read_scored(spark, f"{out_dir}/scored")
