@@ -207,14 +207,13 @@ def suggest_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``leaning`` compares the shares of positive and of negative posts that hold the word,
     smoothed by one post: above 1 the word leans positive, below 1 negative."""
-    posts = score_posts(spark, data_dir).where("score != 0").select(
-        "lang", (F.col("score") > 0).cast("long").alias("positive"), F.array_distinct(F.col("neutral_words")).alias("words")
-    )
+    posts = score_posts(spark, data_dir).select("lang", F.signum("score").alias("sign"), F.array_distinct(F.col("neutral_words")).alias("words"))
     # The null item counts the posts themselves, in the same pass.
-    items = posts.select("lang", "positive", F.explode_outer(F.concat(F.col("words"), F.array(F.lit(None).cast("string")))).alias("word"))
-    counts = items.where("word is null or word != ''").groupBy("lang", "word").agg(
-        F.sum("positive").alias("n_positive"), F.sum(1 - F.col("positive")).alias("n_negative")
-    )
+    items = posts.select("lang", "sign", F.explode_outer(F.concat(F.col("words"), F.array(F.lit(None).cast("string")))).alias("word"))
+    # Posts with score 0 are left out only here: a filter on the score would run the tokeniser twice.
+    counts = items.groupBy("lang", "word").agg(
+        F.count_if(F.col("sign") > 0).alias("n_positive"), F.count_if(F.col("sign") < 0).alias("n_negative")
+    ).where("n_positive + n_negative > 0 and (word is null or word != '')")
     totals = counts.where("word is null").select("lang", F.col("n_positive").alias("p"), F.col("n_negative").alias("n"))
     leaning = ((F.col("n_positive") + 1) / (F.col("p") + 2)) / ((F.col("n_negative") + 1) / (F.col("n") + 2))
     return counts.where("word is not null").join(totals, "lang").select("lang", "word", "n_positive", "n_negative", leaning.alias("leaning"))
