@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Every round links each node's larger neighbours to its least neighbour, then its smaller
     ones, until nothing changes. That takes a number of rounds that grows with the logarithm
     of the longest path. A node with very many edges costs one partially aggregated minimum
-    and a join that Spark can split. Each round is written to the shared job folder, so a
-    lost executor costs no earlier round. Edges with a null end are ignored.
+    and a join that Spark can split, as the minima are written first. Each round is written to
+    the shared job folder, so a lost executor costs no earlier round. Edges with a null end are
+    ignored.
     """
     spark, folder = edges.sparkSession, job_dir(edges.sparkSession, "components")
 
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while state[0] and state != before:
         number, before = number + 1, state
         both = pairs.union(pairs.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
+        both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least")).write.parquet(f"{folder}/{number}-least")
+        least = spark.read.parquet(f"{folder}/{number}-least")
         large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(least, "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("pair")).select("pair.*")

@@ -148,7 +148,9 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
     texts = spark.read.parquet(f"{folder}/texts")
 
     nodes = texts.select("key", F.posexplode("nodes").alias("tree", "node"))
-    shared = nodes.groupBy("tree", "node").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1")
+    # Written first, so that Spark can split the join below where one node has very many texts.
+    nodes.groupBy("tree", "node").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared").drop("n")
     groups = connected_components(nodes.join(shared, ["tree", "node"]).select("key", "least"), "key", "least").withColumnsRenamed({"node": "key", "root": "group"})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +186,10 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
     links = spark.read.parquet(f"{folder}/links")
     classes = connected_components(links, "key", "root").withColumnsRenamed({"node": "key", "root": "class"})
     named = texts.select("key", "id", "copies").join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left").join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    least = named.groupBy("class").agg(F.min("id").alias("class_id"))
+    named.write.parquet(f"{folder}/named")
+    named = spark.read.parquet(f"{folder}/named")
+    named.groupBy("class").agg(F.min("id").alias("class_id")).write.parquet(f"{folder}/classes")
+    least = spark.read.parquet(f"{folder}/classes")
     result = named.join(least, "class").select("key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     empty = plain.join(signed.select("id").distinct(), "id", "left_anti").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return signed.where("id is not null").join(result, "key").select("id", "class_id", "n_links").union(empty).withColumnRenamed("id", id_column)
