@@ -6,31 +6,30 @@ alternative when every one of its tokens occurs among the post's tokens (before
 stop-word removal), in any order.  A campaign with no usable alternative
 matches every post.
 
-Matching runs inside each post's row: the (small, bounded) set of alternatives
-is inlined once as a constant array, each post first intersects its tokens with
-the set of all keyword tokens (a hashed set operation), and only the few hits
-are tested against the alternatives.  No shuffle and no pairing of posts with
-campaigns happens before the match, so the cost grows with the posts only.  If
-the campaign table is too large to inline, posts and keywords are instead
-joined on token (an inverted index) and matches are counted per alternative.
+Matching is one join, whatever the number of keywords.  Each alternative is
+listed under its longest token, a post looks up its distinct tokens there, and
+only alternatives found that way are tested in full.  A post thus costs as much
+with ten thousand keywords as with ten.  The keywords are broadcast after a check
+of their size, so that posts are not shuffled; larger tables are joined as Spark
+sees fit.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repscope.functions.arrays import explode_list
 from repscope.functions.formats import row_key
-from repscope.functions.literals import sql_in, sql_string, sql_string_array
 from repscope.functions.text import keyword_tokens
 from repscope.operators.scoring import score_tokens, scorable, with_tokens
 from repscope.sources.lexicon import MAX_INLINE_ENTRIES, InlineLexicon, inline_lexicon, resolve_lang
 
-# Largest number of keyword alternatives inlined into the matching expression.
-MAX_INLINE_ALTERNATIVES = 50_000
+# Keywords of all campaigns together that are sent to every executor, in bytes.
+MAX_BROADCAST_BYTES = 64 << 20
+
+# Stands for any post in the list of keywords; tokens never hold a space.
+ANY_POST = " "
 
 
 def keyword_pieces(campaigns: DataFrame) -> DataFrame:
@@ -66,176 +65,68 @@ def campaign_langs(campaigns: DataFrame) -> DataFrame:
     ).select("campaign_id", "lang", F.col("_has").isNull().alias("match_all"))
 
 
-@dataclass
-class InlineCampaigns:
-    """Alternatives and match-all campaigns, small enough to inline."""
-
-    alts: list[tuple[str, str, int, list[str]]]  # (campaign_id, lang, position, tokens)
-    match_all: list[tuple[str, str]]  # (campaign_id, lang)
-
-    @property
-    def all_tokens(self) -> list[str]:
-        return sorted({t for *_, toks in self.alts for t in toks})
-
-
-def inline_campaigns(campaigns: DataFrame, max_alts: int = MAX_INLINE_ALTERNATIVES) -> InlineCampaigns | None:
-    """Fetch every campaign with the tokens of each keyword alternative, in
-    one small job, when there are at most ``max_alts`` campaigns; else None.
-    At most ``max_alts + 1`` rows reach the driver."""
-    pieces = F.split(F.col("keywords"), ",", -1)
-    rows = campaigns.select(
-        "campaign_id", resolve_lang(F.col("lang")).alias("lang"),
-        F.transform(pieces, lambda k: F.array_distinct(keyword_tokens(k))).alias("alts"),
-    ).limit(max_alts + 1).collect()
-    if len(rows) > max_alts:
-        return None
-    alts, match_all = [], []
-    for r in rows:
-        usable = [(pos, list(toks)) for pos, toks in enumerate(r["alts"] or []) if toks]
-        if not usable:
-            match_all.append((r["campaign_id"], r["lang"]))
-        alts.extend((r["campaign_id"], r["lang"], pos, toks) for pos, toks in usable)
-    if len(alts) > max_alts:
-        return None
-    return InlineCampaigns(sorted(alts), sorted(match_all))
-
-
-ALT_TYPE = "struct<campaign_id:string,lang:string,position:int,tokens:array<string>>"
-
-
-def _alts_literal(inline: InlineCampaigns) -> Column:
-    """The alternatives as one constant array of structs (SQL text, one call)."""
-    if not inline.alts:
-        return F.array().cast(f"array<{ALT_TYPE}>")
-    items = ", ".join(
-        f"named_struct('campaign_id', {sql_string(cid)}, 'lang', {sql_string(lang)}, "
-        f"'position', {int(pos)}, 'tokens', {sql_string_array(toks)})"
-        for cid, lang, pos, toks in inline.alts
-    )
-    return F.expr(f"cast(array({items}) as array<{ALT_TYPE}>)")
-
-
-def with_keyword_hits(posts: DataFrame, inline: InlineCampaigns, tokens_col: str = "tokens") -> DataFrame:
-    """Add ``_hits``: the post's distinct tokens that occur in any keyword.
+def keyword_index(campaigns: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Keyword alternatives by the token they are looked up with.
 
-    Each token is looked up in a hashed set that is built once per task, so the cost of
-    a post does not depend on the number of keywords. Computed once, so that the
-    per-alternative tests below only scan this (usually empty) list.
+    Columns: ``_token``, ``campaign_id``, ``_clang`` (the campaign's language), ``position``
+    and ``_needed`` (all tokens of the alternative).  A campaign without a usable keyword has
+    one row under :data:`ANY_POST`, with a null position.
     """
-    looked_up = F.expr(f"filter(`{tokens_col}`, t -> {sql_in('t', inline.all_tokens)})")
-    return posts.withColumn("_hits", F.array_distinct(looked_up))
-
-
-def matched_alternatives(inline: InlineCampaigns, lang: Column | None) -> Column:
-    """The alternatives (as structs) whose tokens all occur in ``_hits``.
-    With ``lang`` given, only alternatives of campaigns in that language."""
-    hits = F.col("_hits")
-
-    def lang_ok(alt_lang: Column) -> Column:
-        return F.lit(True) if lang is None else F.coalesce(alt_lang == lang, F.lit(False))
-
-    found = F.filter(
-        _alts_literal(inline),
-        lambda a: lang_ok(a["lang"]) & F.forall(a["tokens"], lambda t: F.array_contains(hits, t)),
+    pieces = F.coalesce(F.split("keywords", ",", -1), F.array().cast("array<string>"))
+    alts = F.filter(
+        F.transform(pieces, lambda k, i: F.struct(i.alias("position"), F.array_distinct(keyword_tokens(k)).alias("needed"))),
+        lambda a: F.size(a["needed"]) > 0,
     )
-    return F.when(F.size(hits) > 0, found).otherwise(F.array().cast(f"array<{ALT_TYPE}>"))
-
+    rows = campaigns.select("campaign_id", resolve_lang(F.col("lang")).alias("_clang"), F.explode_outer(alts).alias("_alt"))
+    longest = F.array_max(F.transform("_alt.needed", lambda t: F.struct(F.length(t).alias("n"), t.alias("token"))))["token"]
+    index = rows.select(
+        F.coalesce(longest, F.lit(ANY_POST)).alias("_token"), "campaign_id", "_clang",
+        F.col("_alt.position").alias("position"), F.col("_alt.needed").alias("_needed"),
+    )
+    size = campaigns.agg(F.sum(F.octet_length(F.concat_ws(",", "campaign_id", "keywords")))).first()[0] or 0
+    return F.broadcast(index) if size <= max_bytes else index
 
-def matched_campaigns(inline: InlineCampaigns, lang: Column | None) -> Column:
-    """Array of the distinct campaign ids a post with ``_hits`` matches,
-    match-all campaigns (of the language, when given) included."""
-    ids = F.transform(matched_alternatives(inline, lang), lambda a: a["campaign_id"])
-    if inline.match_all:
-        everyone = F.expr("array(" + ", ".join(
-            f"named_struct('c', {sql_string(c)}, 'l', {sql_string(lg)})" for c, lg in inline.match_all
-        ) + ")")
-        keep = (lambda m: F.lit(True)) if lang is None else (lambda m: F.coalesce(m["l"] == lang, F.lit(False)))
-        ids = F.concat(F.transform(F.filter(everyone, keep), lambda m: m["c"]), ids)
-    return F.array_distinct(ids)
 
+def match_alternatives(posts: DataFrame, index: DataFrame, by_language: bool, lang_col: str = "lang") -> DataFrame:
+    """Pair each post carrying ``tokens`` with every keyword alternative it contains.
 
-def with_campaign_ids(posts: DataFrame, inline: InlineCampaigns, by_language: bool,
-                      lang_col: str = "lang") -> DataFrame:
-    """Add ``campaign_ids``, the campaigns each post (with ``tokens``) matches."""
-    lang = F.col(lang_col) if by_language else None
-    return with_keyword_hits(posts, inline).withColumn("campaign_ids", matched_campaigns(inline, lang)).drop("_hits")
+    Returns the post columns plus ``campaign_id`` and ``position``; the position is null for
+    campaigns that track every post.  With ``by_language`` the post's ``lang_col`` must equal
+    the campaign's language.
+    """
+    looked_up = F.concat(F.array(F.lit(ANY_POST)), F.array_distinct("tokens"))
+    rows = explode_list(posts, looked_up, "_found")
+    same = F.col("_found") == F.col("_token")
+    if by_language:
+        same = same & (F.col(lang_col) == F.col("_clang"))
+    contained = F.col("position").isNull() | F.forall("_needed", lambda t: F.array_contains("tokens", t))
+    return rows.join(index, same).where(contained).drop("_found", "_token", "_clang", "_needed")
 
 
-def match_posts(posts: DataFrame, campaigns: DataFrame, by_language: bool,
-                lang_col: str = "lang", max_alts: int = MAX_INLINE_ALTERNATIVES) -> DataFrame:
+def match_posts(posts: DataFrame, campaigns: DataFrame, by_language: bool, lang_col: str = "lang",
+                index: DataFrame | None = None) -> DataFrame:
     """Pair each post carrying ``tokens`` with every campaign it matches.
 
-    Returns the post columns plus ``campaign_id`` (one row per pair).  With
-    ``by_language`` the post's ``lang_col`` must equal the campaign's language.
-    """
-    inline = inline_campaigns(campaigns, max_alts)
-    if inline is not None:
-        matched = with_campaign_ids(posts, inline, by_language, lang_col)
-        return explode_list(matched, "campaign_ids", "campaign_id").drop("campaign_ids")
-    return _match_by_token_join(posts, campaigns, by_language, lang_col)
-
-
-def _match_by_token_join(posts: DataFrame, campaigns: DataFrame, by_language: bool, lang_col: str) -> DataFrame:
-    """Inverted-index matching for very large campaign tables.
-
-    ``posts`` must have one row per ``post_id`` (deduplicated deliveries).
-    Distinct post tokens are joined to keyword tokens; an alternative matches
-    when all of its tokens are hit.  Match-all campaigns pair with the posts of
-    their language (or with every post when languages do not matter), which is
-    the result itself, one row per pair.  The pairs are then joined back to the
-    posts on ``post_id``.
+    Returns the post columns plus ``campaign_id`` (one row per pair).  ``posts`` must have one
+    row per ``post_id``.
     """
-    alts = alternatives(campaigns).select(
-        "campaign_id", F.col("lang").alias("_clang"), "position", "tokens", F.size("tokens").alias("_n")
-    )
-    kw = explode_list(alts, "tokens", "_tok", "campaign_id", "_clang", "position", "_n")
-    ptoks = explode_list(
-        posts.select(F.col("post_id").alias("_pid"), F.col(lang_col).alias("_plang"),
-                     F.array_distinct("tokens").alias("_d")),
-        "_d", "_tok", "_pid", "_plang",
-    )
-    cond = ptoks["_tok"] == kw["_tok"]
-    if by_language:
-        cond = cond & (ptoks["_plang"] == kw["_clang"])
-    hits = ptoks.join(kw, cond).groupBy("_pid", "campaign_id", "position", "_n").agg(F.count(F.lit(1)).alias("_c"))
-    keyword_pairs = hits.where(F.col("_c") == F.col("_n")).select("_pid", "campaign_id")
-    everyone = campaign_langs(campaigns).where("match_all").select("campaign_id", F.col("lang").alias("_clang"))
-    post_langs = posts.select(F.col("post_id").alias("_pid"), F.col(lang_col).alias("_plang"))
-    if by_language:
-        all_pairs = post_langs.join(everyone, post_langs["_plang"] == everyone["_clang"]).select("_pid", "campaign_id")
-    else:
-        all_pairs = post_langs.withColumn("_scope", F.lit(0)).join(
-            everyone.withColumn("_scope", F.lit(0)), "_scope"
-        ).select("_pid", "campaign_id")
-    pairs = keyword_pairs.unionByName(all_pairs).distinct()
-    return posts.join(pairs, posts["post_id"] == pairs["_pid"]).drop("_pid")
+    index = index if index is not None else keyword_index(campaigns)
+    found = match_alternatives(posts, index, by_language, lang_col).groupBy("post_id", "campaign_id")
+    others = [F.first(c).alias(c) for c in posts.columns if c != "post_id"]
+    return (found.agg(*others) if others else found.count()).select(*posts.columns, "campaign_id")
 
 
 def score_campaign_posts(posts: DataFrame, campaigns: DataFrame, lexicon: DataFrame,
-                         inline: InlineCampaigns | None = None, lex: InlineLexicon | None = None,
-                         max_alts: int = MAX_INLINE_ALTERNATIVES,
+                         index: DataFrame | None = None, lex: InlineLexicon | None = None,
                          max_entries: int = MAX_INLINE_ENTRIES) -> DataFrame:
     """Score deduplicated ``posts`` for every campaign they match.
 
     One row per (campaign, post) whose post language equals the campaign's
     language and whose tokens contain one of its keyword alternatives.  Keeps
     the post columns and adds ``campaign_id``, ``ts`` (the creation time),
-    ``row_key``, the word lists, their sizes and ``score``.
+    ``row_key``, the word lists, their sizes and ``score``.  Each post is scored
+    once, then paired with its campaigns.
     """
-    tokens = with_tokens(scorable(posts))
-    inline = inline if inline is not None else inline_campaigns(campaigns, max_alts)
-    lex = lex if lex is not None else inline_lexicon(lexicon, max_entries)
-    if inline is not None:
-        matched = with_campaign_ids(tokens, inline, by_language=True)
-        # Posts no campaign tracks are scored on an empty list, i.e. for free.
-        matched = matched.withColumn(
-            "tokens", F.when(F.size("campaign_ids") > 0, F.col("tokens")).otherwise(F.array().cast("array<string>"))
-        )
-        scored = explode_list(score_tokens(matched, lexicon, lex, max_entries=max_entries), "campaign_ids",
-                              "campaign_id")
-        scored = scored.drop("campaign_ids")
-    else:
-        # Score each post once, then pair it with its campaigns.
-        scored = match_posts(score_tokens(tokens, lexicon, lex, max_entries=max_entries), campaigns,
-                             by_language=True, max_alts=0)
-    return scored.withColumn("ts", F.col("created_at")).withColumn("row_key", row_key(F.col("campaign_id"), F.col("ts")))
+    scored = score_tokens(with_tokens(scorable(posts)), lexicon, lex, max_entries=max_entries)
+    matched = match_posts(scored, campaigns, by_language=True, index=index)
+    return matched.withColumn("ts", F.col("created_at")).withColumn("row_key", row_key(F.col("campaign_id"), F.col("ts")))

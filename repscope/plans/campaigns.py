@@ -1,9 +1,8 @@
 """Jobs over campaigns and the posts they track.
 
 The central job is :func:`campaign_rows`, the batch form of the stream scorer:
-posts are deduplicated, tokenised once, matched against every campaign's
-keywords in their own row, and only matching posts are scored, once each,
-before being paired with their campaigns.  All per-campaign analytics start
+posts are deduplicated, tokenised and scored once, and then paired with the
+campaigns whose keywords they contain.  All per-campaign analytics start
 from its rows.
 """
 
@@ -17,13 +16,13 @@ from repscope.functions.formats import (
     exact_sum, minute, preview_time, round_mean, row_key, shortest_decimal,
 )
 from repscope.operators.campaigns import (
-    alternatives, campaign_langs, inline_campaigns, keyword_pieces, match_posts, matched_alternatives,
-    score_campaign_posts, with_campaign_ids, with_keyword_hits, write_keyword_files,
+    alternatives, campaign_langs, keyword_index, keyword_pieces, match_alternatives, match_posts,
+    score_campaign_posts, write_keyword_files,
 )
 from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
-from repscope.operators.scoring import score_branch, score_tokens, scorable, with_tokens
+from repscope.operators.scoring import score_branch, score_posts, scorable, with_tokens
 from repscope.session import job_dir
 from repscope.sources.feed import deleted_posts
 from repscope.sources.lexicon import LEXICON_LANGS, load_lexicon, resolve_lang
@@ -129,21 +128,8 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts in the campaign's language matched by each keyword alternative."""
     campaigns = read_table(spark, data_dir, "campaigns")
     alts = alternatives(campaigns).select("campaign_id", "position", "keyword")
-    inline = inline_campaigns(campaigns)
     posts = _tokens_of_posts(spark, data_dir).where(F.col("lang").isin(*LEXICON_LANGS))
-    if inline is not None:
-        found = with_keyword_hits(posts, inline).select(matched_alternatives(inline, F.col("lang")).alias("_alts"))
-        hits = explode_list(found, "_alts", "a", "_alts").select("a.campaign_id", "a.position")
-    else:
-        kw = alternatives(campaigns).select(
-            "campaign_id", "position", F.col("lang").alias("_cl"), F.size("tokens").alias("_n"),
-            F.explode("tokens").alias("_tok"),
-        )
-        ptoks = explode_list(posts.select("post_id", "lang", F.array_distinct("tokens").alias("_d")), "_d", "_tok",
-                             "post_id", "lang")
-        joined = ptoks.join(kw, (ptoks["_tok"] == kw["_tok"]) & (ptoks["lang"] == kw["_cl"]))
-        per_post = joined.groupBy("post_id", "campaign_id", "position", "_n").agg(F.count(F.lit(1)).alias("_c"))
-        hits = per_post.where(F.col("_c") == F.col("_n")).select("campaign_id", "position")
+    hits = match_alternatives(posts, keyword_index(campaigns), by_language=True).where("position is not null")
     counts = hits.groupBy("campaign_id", "position").agg(F.count(F.lit(1)).alias("n_posts"))
     return alts.join(counts, ["campaign_id", "position"], "left").select(
         "campaign_id", "position", "keyword", F.coalesce(F.col("n_posts"), F.lit(0)).cast("long").alias("n_posts")
@@ -157,38 +143,13 @@ def campaign_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     which keywords drive a campaign's score.  Alternatives matching nothing
     report zero posts.
 
-    Each post is scored once; its matching alternatives are found in its own
-    row and the report is one partially aggregated pass.
+    Each post is scored once, and the report is one partially aggregated pass.
     """
     campaigns_df = read_table(spark, data_dir, "campaigns")
     lexicon = read_table(spark, data_dir, "lexicon")
     alts = alternatives(campaigns_df).select("campaign_id", "position", "keyword")
-    inline = inline_campaigns(campaigns_df)
-    posts = dedup_posts(read_table(spark, data_dir, "posts"))
-    tokens = with_tokens(scorable(posts))
-    if inline is not None:
-        found = with_keyword_hits(tokens, inline).withColumn("_alts", matched_alternatives(inline, F.col("lang")))
-        found = found.withColumn(
-            "tokens", F.when(F.size("_alts") > 0, F.col("tokens")).otherwise(F.array().cast("array<string>"))
-        )
-        scored = score_tokens(found.drop("_hits"), lexicon)
-        rows = explode_list(scored, "_alts", "a").select(
-            "a.campaign_id", "a.position", "positive_words", "negative_words", "score", "created_at"
-        )
-    else:
-        kw = alternatives(campaigns_df).select(
-            "campaign_id", "position", F.col("lang").alias("_cl"), F.size("tokens").alias("_n"),
-            F.explode("tokens").alias("_tok"),
-        )
-        scored = score_tokens(tokens, lexicon)
-        ptoks = explode_list(scored.select("post_id", "lang", F.array_distinct("tokens").alias("_d")), "_d", "_tok",
-                             "post_id", "lang")
-        hits = ptoks.join(kw, (ptoks["_tok"] == kw["_tok"]) & (ptoks["lang"] == kw["_cl"]))
-        per_post = hits.groupBy("post_id", "campaign_id", "position", "_n").agg(F.count(F.lit(1)).alias("_c"))
-        pairs = per_post.where(F.col("_c") == F.col("_n")).select("post_id", "campaign_id", "position")
-        rows = scored.join(pairs, "post_id").select(
-            "campaign_id", "position", "positive_words", "negative_words", "score", "created_at"
-        )
+    scored = score_posts(dedup_posts(read_table(spark, data_dir, "posts")), lexicon)
+    rows = match_alternatives(scored, keyword_index(campaigns_df), by_language=True).where("position is not null")
     rep = report_op(rows, ["campaign_id", "position"], F.col("positive_words"), F.col("negative_words"),
                     F.col("score"), F.col("created_at"), all_keys=alts, date_format=minute)
     return alts.join(rep, ["campaign_id", "position"]).select(
@@ -200,18 +161,13 @@ def campaign_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of campaigns that score the same posts, with the shared count.
 
-    Pairs are formed inside each post's row from its (bounded) list of
-    matched campaigns, then counted with a partially aggregated group-by.
+    Pairs are formed from each post's list of matched campaigns, then counted
+    with a partially aggregated group-by.
     """
     posts = dedup_posts(read_table(spark, data_dir, "posts"))
     campaigns = read_table(spark, data_dir, "campaigns")
-    tokens = with_tokens(scorable(posts))
-    inline = inline_campaigns(campaigns)
-    if inline is not None:
-        ids = with_campaign_ids(tokens, inline, by_language=True).select(F.sort_array("campaign_ids").alias("ids"))
-    else:
-        pairs = match_posts(tokens, campaigns, by_language=True).select("post_id", "campaign_id")
-        ids = pairs.groupBy("post_id").agg(F.sort_array(F.collect_set("campaign_id")).alias("ids"))
+    pairs = match_posts(with_tokens(scorable(posts)), campaigns, by_language=True)
+    ids = pairs.groupBy("post_id").agg(F.sort_array(F.collect_set("campaign_id")).alias("ids"))
     pair_list = F.flatten(F.transform(
         "ids", lambda a: F.transform(F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("campaign_a"), b.alias("campaign_b")))
     ))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from repscope.operators.campaigns import InlineCampaigns, with_keyword_hits
+from repscope.operators.campaigns import match_alternatives, match_posts, keyword_index
 from repscope.plans import campaigns, posts, store
 from repscope.sources.feed import deleted_posts, parse_messages
 
@@ -49,8 +49,17 @@ def test_alerts_name_the_hour_with_many_negative_posts(spark, tmp_path):
     assert found == {"phone": (20, 6, (21 / 22) / (7 / 8))}
 
 
-def test_tokens_are_looked_up_among_any_number_of_keywords(spark):
-    table = spark.createDataFrame([(["a", "k7", "k7", "b"],), ([],)], "tokens array<string>")
-    for n in (0, 8, 5_000):
-        hits = with_keyword_hits(table, InlineCampaigns([("c", "en", i, [f"k{i}"]) for i in range(n)], [])).collect()
-        assert [r["_hits"] for r in hits] == [["k7"] if n else [], []]
+def test_posts_are_matched_with_any_number_of_keywords(spark):
+    posts = spark.createDataFrame(
+        [(1, "en", ["a", "k7", "k7", "long", "b"]), (2, "en", []), (3, "fr", ["k7", "long"]), (4, "en", ["k7"])],
+        "post_id long, lang string, tokens array<string>",
+    )
+    for n in (8, 60_000):
+        keywords = ",".join(f"k{i} long" for i in range(n)) + ",b"
+        campaigns = spark.createDataFrame(
+            [("many", "en", keywords), ("all", "en", " , "), ("every", "en", None)], "campaign_id string, lang string, keywords string",
+        )
+        found = match_posts(posts, campaigns, by_language=True).select("post_id", "campaign_id").collect()
+        assert sorted(map(tuple, found)) == [(p, c) for p in (1, 2, 4) for c in ("all", "every", "many") if c != "many" or p == 1]
+        places = match_alternatives(posts, keyword_index(campaigns), by_language=False).where("campaign_id = 'many'")
+        assert sorted((r.post_id, r.position) for r in places.collect()) == [(1, 7), (1, n), (3, 7)]

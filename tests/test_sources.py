@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from repscope.functions.formats import round_half_up
-from repscope.operators.campaigns import campaign_langs, inline_campaigns
+from repscope.operators.campaigns import campaign_langs, keyword_index
 from repscope.sources.lexicon import load_lexicon, read_word_list
 from repscope.streaming.monitor import campaign_from_arguments
 
@@ -23,8 +23,8 @@ def test_word_list_file_keeps_entries_exactly(spark, tmp_path):
 def test_campaign_from_arguments_resolves_like_the_table(spark):
     one = campaign_from_arguments(spark, "EN", "launch", "Pleeyyfeet Go,#pleeyyfeetgo")
     assert campaign_langs(one).first().asDict() == {"campaign_id": "launch", "lang": "en", "match_all": False}
-    inline = inline_campaigns(one)
-    assert inline.alts == [("launch", "en", 0, ["pleeyyfeet", "go"]), ("launch", "en", 1, ["pleeyyfeetgo"])]
+    assert [tuple(r) for r in keyword_index(one).orderBy("position").collect()] == [
+        ("pleeyyfeet", "launch", "en", 0, ["pleeyyfeet", "go"]), ("pleeyyfeetgo", "launch", "en", 1, ["pleeyyfeetgo"])]
     everyone = campaign_from_arguments(spark, None, "all", None)
     assert campaign_langs(everyone).first()["match_all"] is True
 
