@@ -189,14 +189,19 @@ def campaign_lang_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports over campaign rows
 
+def report_of_rows(rows: DataFrame, campaign_ids: DataFrame | None = None) -> DataFrame:
+    """The report of each campaign from scored rows, stored or just computed.
+
+    ``campaign_ids`` adds campaigns that have no row."""
+    rep = report_op(rows, ["campaign_id"], F.col("positive_words"), F.col("negative_words"), F.col("score"),
+                    F.col("ts"), all_keys=campaign_ids, date_format=minute)
+    return rep.withColumnRenamed("n_rows", "n_posts").select("campaign_id", *REPORT_COLUMNS)
+
+
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign (all of them): post count, top five positive and negative
     words, mean score, and first and last post minute."""
-    rows = campaign_rows(spark, data_dir)
-    ids = read_table(spark, data_dir, "campaigns").select("campaign_id")
-    rep = report_op(rows, ["campaign_id"], F.col("positive_words"), F.col("negative_words"), F.col("score"),
-                    F.col("ts"), all_keys=ids, date_format=minute)
-    return rep.withColumnRenamed("n_rows", "n_posts").select("campaign_id", *REPORT_COLUMNS)
+    return report_of_rows(campaign_rows(spark, data_dir), read_table(spark, data_dir, "campaigns").select("campaign_id"))
 
 
 def report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""The command line lists every job and rejects unknown ones."""
+"""The command line lists every job, rejects unknown ones, and monitors a campaign."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from repscope.__main__ import jobs, main
+from repscope.plans import campaigns, store
+from repscope.streaming.sources import POSTS_SCHEMA
 
 
 def test_jobs_take_spark_and_a_data_folder():
@@ -24,3 +28,32 @@ def test_list_prints_one_line_per_job(capsys):
 def test_unknown_job_is_an_error():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--data", "/nowhere"])
+
+
+def test_monitor_scores_arrived_posts_and_reports_them_like_the_batch_job(spark, tmp_path, capsys):
+    start = dt.datetime(2024, 1, 1)
+    texts = ["good new phone", "bad phone", "good good newphone today", "new phone"]
+    posts = spark.createDataFrame([(i, start, start, 1, "en", text) for i, text in enumerate(texts)], POSTS_SCHEMA)
+    posts.write.parquet(f"{tmp_path}/posts.parquet")
+    for kind, word in (("positive", "good"), ("negative", "bad")):
+        (tmp_path / kind).write_text(f"{word}\n")
+    main(["monitor", "--posts", f"{tmp_path}/posts.parquet", "--out", f"{tmp_path}/out", "--id", "launch", "--keywords", "new phone,newphone",
+          "--positive", f"{tmp_path}/positive", "--negative", f"{tmp_path}/negative", "--once"])
+    main(["report", "--monitor", f"{tmp_path}/out"])
+    shown = capsys.readouterr().out
+    spark.createDataFrame([("launch", "en", "new phone,newphone")], "campaign_id string, lang string, keywords string").write.parquet(f"{tmp_path}/campaigns.parquet")
+    spark.createDataFrame([("en", "positive", "good"), ("en", "negative", "bad")], "lang string, kind string, word string").write.parquet(f"{tmp_path}/lexicon.parquet")
+    batch = campaigns.campaign_report(spark, str(tmp_path))
+    row = batch.first()
+    assert (row.n_posts, [tuple(w) for w in row.top_positive], row.evaluation) == (3, [("good", 3)], 33.33)  # scores 50, 50 and 0
+    batch.show(truncate=False)
+    assert capsys.readouterr().out in shown
+
+
+def test_report_file_is_replaced(spark, tmp_path):
+    report = "top_positive array<struct<word:string,count:long>>, top_negative array<struct<word:string,count:long>>, evaluation double, start_date string, stop_date string"
+    for mean, text in ((83.33, "83.33"), (None, "null")):
+        rows = spark.createDataFrame([([("good", 2)], [], mean, "a", None)], report)
+        store.write_report_json(store.render_report_json(rows), f"{tmp_path}/report")
+        lines = [r.value for r in spark.read.text(f"{tmp_path}/report").collect()]
+        assert lines == ['{"top5Pos":[{"good":2}],"top5Neg":[],"evaluation":' + text + ',"startDate":"a","stopDate":null}']
