@@ -3,11 +3,13 @@
 A public subword vocabulary splits ordinary text of a language into pieces of a typical
 length, rarely needs single bytes, and uses many different pieces. Text that leaves the
 band of its script in any of these measures (random strings, hashes, broken encodings,
-runs of symbols) is rejected. Every measure comes from one pass over a text, without
-a shuffle.
+runs of symbols) is rejected. Languages of one script differ in these measures, so a text
+whose language is known must also lie in the narrower band of that language. Every measure
+comes from one pass over a text, without a shuffle.
 
-Results for odd input: a null or empty text has no words and is rejected; repeated rows
-give repeated results; columns other than the id and the text are ignored.
+Results for odd input: a null or empty text has no words and is rejected; a text without a
+known language, or in another script than its language, has the band of its script alone;
+repeated rows give repeated results; columns other than the id, text and language are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from repscope.llm import words as w
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+IS_DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
 
 class Band(NamedTuple):
@@ -48,6 +51,28 @@ SCRIPT_BANDS = {
 SCRIPTS = list(SCRIPT_BANDS)
 
 
+class LanguageBand(NamedTuple):
+    """What passes in one language: characters per token of words without digits, and evenness of tokens.
+
+    A number or key takes many tokens in any text, so words with digits tell nothing about the language.
+    """
+
+    script: str
+    least_chars: float
+    least_evenness: float
+
+
+#: The limits lie just below the lowest values of ordinary text in each language.
+LANGUAGE_BANDS = {
+    "de": LanguageBand("latin", 2.08, 0.7),
+    "en": LanguageBand("latin", 2.06, 0.7),
+    "es": LanguageBand("latin", 1.78, 0.7),
+    "fr": LanguageBand("latin", 1.78, 0.7),
+}
+#: From this number of tokens on, a text has used most of its language's frequent pieces, and its entropy hardly grows.
+ENOUGH_TOKENS = 400
+
+
 def _script_of_lead_bytes() -> np.ndarray:
     """The script that the first byte of a UTF-8 character points to; -1 for bytes that tell nothing."""
     script = np.full(256, -1, np.int8)
@@ -63,7 +88,7 @@ LEAD_SCRIPT = _script_of_lead_bytes()
 
 VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "script string, chars_per_token double, byte_share double, token_entropy double, kept boolean"
+    "script string, chars_per_token double, byte_share double, token_entropy double, plain_chars_per_token double, token_evenness double, kept boolean"
 )
 
 
@@ -116,8 +141,15 @@ def token_entropy(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def judge(texts: w.Texts, model_file: str, bands: dict[str, Band]) -> dict[str, np.ndarray]:
-    """Every measure and verdict of several texts, by column name."""
+def fits_language(languages: list[str | None], script: np.ndarray, chars: np.ndarray, evenness: np.ndarray) -> np.ndarray:
+    """Which texts lie in the band of their language, or have none; a tag such as ``en-GB`` counts as ``en``."""
+    found = [LANGUAGE_BANDS.get((x or "").strip().lower().replace("_", "-").split("-")[0]) for x in languages]
+    limit = np.array([b[1:] if b and SCRIPTS[k] == b.script else (0, 0) for b, k in zip(found, script)], float).reshape(-1, 2)
+    return (chars >= limit[:, 0]) & (evenness >= limit[:, 1])
+
+
+def judge(texts: w.Texts, model_file: str, bands: dict[str, Band], languages: list[str | None] | None = None) -> dict[str, np.ndarray]:
+    """Every measure and verdict of several texts, by column name; ``languages`` has a tag for each text."""
     n = len(texts.bounds) - 1
     words = w.split_words(texts)
     n_words = np.diff(words.first)
@@ -133,38 +165,55 @@ def judge(texts: w.Texts, model_file: str, bands: dict[str, Band]) -> dict[str,
     word_chars = w.count_by(texts.bounds, letters & ~w.IS_SPACE[texts.data])
     script = np.argmax([w.count_by(texts.bounds, LEAD_SCRIPT[texts.data] == k) for k in range(len(SCRIPTS))], axis=0) if n else np.zeros(0, int)
     chars, single, entropy = word_chars / n_tokens, w.count_by(first, is_byte[ids]) / n_tokens, token_entropy(ids, first)
+    evenness = entropy / np.log2(np.clip(n_tokens, 2, ENOUGH_TOKENS))
+    digits, sizes = (np.concatenate([[0], np.cumsum(x)]) for x in (IS_DIGIT[texts.data], letters))
+    plain = digits[words.end] == digits[words.start]
+    plain_chars = w.count_by(words.first, plain * (sizes[words.end] - sizes[words.start])) / np.maximum(w.count_by(words.first, plain * np.diff(begins)), 1)
     limit = np.array([bands[s] for s in SCRIPTS])[script]
     fits = (chars >= limit[:, 0]) & (chars <= limit[:, 1]) & (single <= limit[:, 2]) & (entropy >= limit[:, 3])
+    if languages is not None:
+        fits &= fits_language(languages, script, plain_chars, evenness)
     return {
         "n_words": n_words, "word_chars": word_chars, "n_symbols": w.count_by(texts.bounds, SYMBOLS[texts.data]),
         "n_dup_lines": duplicate_lines(words), "n_repeat_words": n_repeat, "base_failed": base_failed,
         "script": np.array(SCRIPTS, object)[script], "chars_per_token": chars, "byte_share": single, "token_entropy": entropy,
+        "plain_chars_per_token": plain_chars, "token_evenness": evenness,
         "kept": ~base_failed & fits,
     }
 
 
-def quality_verdicts(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", bands: dict[str, Band] = SCRIPT_BANDS) -> DataFrame:
+def _languages(batch: pa.RecordBatch, lang_column: str) -> list[str | None] | None:
+    return batch[lang_column].to_pylist() if lang_column in batch.schema.names else None
+
+
+def quality_verdicts(
+    docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", bands: dict[str, Band] = SCRIPT_BANDS, lang_column: str = "lang",
+) -> DataFrame:
     """One row per document: its id, all measures, and whether it is kept.
 
     ``model_file`` is a SentencePiece model that every executor can open. ``bands`` has the
-    limits of each script.
+    limits of each script. ``lang_column`` has language tags and can be missing.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(batch: pa.RecordBatch, texts: w.Texts) -> pa.RecordBatch:
-            measures = judge(texts, model_file, bands)
+            measures = judge(texts, model_file, bands, _languages(batch, lang_column))
             return pa.RecordBatch.from_arrays([batch[id_column], *map(pa.array, measures.values())], [id_column, *measures])
 
         return w.map_texts(batches, text_column, rows)
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(run, f"`{id_column}` {kind}, {VERDICT_SCHEMA}")
+    needed = [id_column, text_column, *({lang_column} & set(docs.columns))]
+    return docs.select(needed).mapInArrow(run, f"`{id_column}` {kind}, {VERDICT_SCHEMA}")
 
 
-def keep_good(docs: DataFrame, model_file: str, text_column: str = "text", bands: dict[str, Band] = SCRIPT_BANDS) -> DataFrame:
+def keep_good(docs: DataFrame, model_file: str, text_column: str = "text", bands: dict[str, Band] = SCRIPT_BANDS, lang_column: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass all rules, with all their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return w.map_texts(batches, text_column, lambda batch, texts: batch.filter(pa.array(judge(texts, model_file, bands)["kept"])))
+        def rows(batch: pa.RecordBatch, texts: w.Texts) -> pa.RecordBatch:
+            return batch.filter(pa.array(judge(texts, model_file, bands, _languages(batch, lang_column))["kept"]))
+
+        return w.map_texts(batches, text_column, rows)
 
     return docs.mapInArrow(run, docs.schema)
