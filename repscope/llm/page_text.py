@@ -3,10 +3,11 @@
 The standard library's parser streams a page's events. Text between block-level tags makes
 a line; its ratio is its length over the tags it has. Ratios are smoothed with a Gaussian
 over neighbouring lines, so a short paragraph between long ones keeps a high value, and
-two clusters of the smoothed values tell content from the rest. The region that holds the
-content is the article, the main element, or else the smallest element with nearly all of
-it. The text is every line of that region, except for parts marked as menus, forms,
-adverts, notices, comments and the like.
+two clusters of the smoothed values' logarithms tell content from the rest.
+Every content line is part of the text, wherever it stands. Short lines come along if they
+share an article or main element with content, or, where no such element has any, the
+smallest element with nearly all of it; so do headings right before the text. Parts marked
+as menus, forms, adverts, notices, comments and the like are left out.
 
 Results for odd input: a null or empty page, or one without text, gives an empty text;
 unclosed tags end with the page; repeated rows give repeated results.
@@ -26,6 +27,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
     "hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose place in the tree matters.
 CONTAINERS = frozenset("html head body article main section div nav aside header footer form dialog table ul ol blockquote details figure".split())
 #: Elements that never hold content.
@@ -41,13 +43,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 
 class LineParser(HTMLParser):
-    """Collects lines: (text, tags, path of containers, whether it lies outside the content)."""
+    """Collects lines: (text, tags, path of containers, whether it lies outside the content, whether it is a heading)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
         self.parts: list[str] = []
         self.tags = 0
+        self.heading = False
         self.stack: list[tuple[str, int, bool]] = [("", 0, False)]
         self.hidden: list[str] = []
         self.names = {0: ""}
@@ -55,7 +58,7 @@ class LineParser(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.stack), self.stack[-1][2]))
+            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.stack), self.stack[-1][2], self.heading))
         if text or self.parts:
             self.tags = 0
         self.parts = []
@@ -64,6 +67,7 @@ class LineParser(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.heading = tag in HEADINGS
         elif tag == "br":
             self.parts.append("\n")
         if tag in HIDDEN:
@@ -88,6 +92,7 @@ class LineParser(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.heading = False
         if tag in self.hidden:
             del self.hidden[self.hidden.index(tag) :]
         if tag in CONTAINERS:
@@ -109,23 +114,25 @@ def smooth(values: np.ndarray, sigma: float = 1.5) -> np.ndarray:
     return spread / np.convolve(np.ones_like(values), weights)[reach : reach + len(values)]
 
 
-def content_lines(ratios: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Which smoothed ratios belong to the upper of two clusters."""
-    ratios = smooth(ratios)
-    cut = ratios.mean()
+def content_lines(ratios: np.ndarray, rounds: int = 20, reach: int = 4) -> np.ndarray:
+    """Which lines belong to the upper of two clusters of smoothed ratios; the centre of the lower one stays at 0.
+
+    A line that owes its place to its neighbours needs high ones on both sides, so that a
+    menu next to the text stays out.
+    """
+    own, values = np.log1p(ratios), np.log1p(smooth(ratios))
+    cut = values.max() / 2
     for _ in range(rounds):
-        high = ratios >= cut
-        if high.all():
-            break
-        new = (ratios[high].mean() + ratios[~high].mean()) / 2
+        new = values[values >= cut].mean() / 2
         if new == cut:
             break
         cut = new
-    return ratios >= cut
+    near = np.convolve(own >= cut, np.ones(reach + 1))
+    return (values >= cut) & (near[: len(own)] > 0) & (near[reach:] > 0)
 
 
 def main_text(html: str) -> str:
-    """The text of the region that holds the page's content, one block per line."""
+    """The text of the page's content, one block per line."""
     parser = LineParser()
     parser.feed(html)
     parser.close()
@@ -133,18 +140,19 @@ def main_text(html: str) -> str:
     lines = [x for x in parser.lines if not x[3]]
     if not lines:
         return ""
-    content = content_lines(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]))
-    weight: dict[int, int] = {}
-    for (text, _, path, _), is_content in zip(lines, content):
-        for number in path:
-            weight[number] = weight.get(number, 0) + len(text) * bool(is_content)
-    total = weight[0]
-    articles = [k for k in weight if parser.names[k] in ("article", "main")]
-    if articles and (best := max(articles, key=lambda k: (weight[k], -k))) is not None and (weight[best] or not total):
-        region = best
-    else:
-        region = max((k for k in weight if weight[k] >= 0.9 * total and parser.names[k] not in ("table", "ul", "ol", "blockquote")), default=0)
-    return "\n".join(text for text, _, path, _ in lines if region in path)
+    articles = [next((k for k in reversed(path) if parser.names[k] in ("article", "main")), None) for _, _, path, _, _ in lines]
+    content = content_lines(np.array([len(text) / max(tags, 1) for text, tags, _, _, _ in lines]))
+    regions = {k for k, is_content in zip(articles, content) if is_content and k is not None}
+    if not regions:
+        weight: dict[int, int] = {}
+        for (text, _, path, _, _), is_content in zip(lines, content):
+            for number in path:
+                weight[number] = weight.get(number, 0) + len(text) * bool(is_content)
+        regions = {max(k for k in weight if weight[k] >= 0.9 * weight[0] and parser.names[k] not in ("table", "ul", "ol", "blockquote"))}
+    kept = [bool(is_content) or not regions.isdisjoint(path) for (_, _, path, _, _), is_content in zip(lines, content)]
+    for i in range(len(lines) - 2, -1, -1):
+        kept[i] = kept[i] or (lines[i][4] and kept[i + 1] and (articles[i] == articles[i + 1] or not lines[i + 1][4]))
+    return "\n".join(line[0] for line, is_kept in zip(lines, kept) if is_kept)
 
 
 def extract_text(pages: DataFrame, keep: list[str], html_column: str = "html") -> DataFrame:

@@ -20,6 +20,29 @@ def test_only_the_article_is_left(region):
     assert page_text.main_text(AROUND % (region % ARTICLE)) == EXPECTED
 
 
+LONG = "".join(f"<p>{'A sentence of the long story goes on and on here. ' * n}</p>" for n in (9, 14, 6, 11, 8, 12, 10, 7, 13, 9))
+INTRO = "An introduction of ordinary length that says what the story is about."
+LINKS = "<div>%s</div>" % "".join(f'<div><a href="/{i}"><span>Link {i}</span></a></div>' for i in range(12))
+
+
+@pytest.mark.parametrize("page", [
+    f"<div><h1>Title</h1><div>{LONG}</div></div>",
+    f"<div><h1>Title</h1><div><p>{INTRO}</p></div><div>{LONG}</div></div>",
+    f"{LINKS}<div><h1>Title</h1></div><div><p>{INTRO}</p></div><div>{LONG}</div>{LINKS}",
+    f"{LINKS}<div><h1>Title</h1><p>{INTRO}</p></div><article>{LONG}</article>{LINKS}",
+    f"<article><a href='/'>Teaser</a></article>{LINKS}<div><h1>Title</h1><p>{INTRO}</p></div><div>{LONG}</div>",
+])
+def test_content_outside_the_largest_block_stays(page):
+    found = page_text.main_text(page).split("\n")
+    assert found[0] == "Title" and len(found) == 11 + (INTRO in page)
+    assert (INTRO in found) == (INTRO in page)
+
+
+def test_menus_without_marks_are_left_out():
+    assert page_text.main_text(f"{LINKS}<div><p>{INTRO * 5}</p></div>{LINKS}") == INTRO * 5
+    assert page_text.main_text(f"{LINKS}<div><h1>Site</h1></div><article><h1>Title</h1>{LONG}</article>{LINKS}").startswith("Title\n")
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain words", "x"), (4, "<p>open <i>tags", "x"), (5, "<script>only()</script>", "x"), (6, "<div>" * 3000 + "deep", "x")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in page_text.extract_text(pages, ["page_id"]).collect()} == {1: "", 2: "", 3: "plain words", 4: "open tags", 5: "", 6: "deep"}
