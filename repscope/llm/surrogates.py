@@ -1,7 +1,7 @@
 """Personal data and secrets replaced by surrogates of the same kind.
 
 Found are e-mail addresses, phone, card and social security numbers, IP addresses, names
-after a title, and long keys. Each gets a replacement derived from a secret key and the
+after a title (others are not found), and long keys. Each gets a replacement derived from a secret key and the
 entity itself: the same entity has the same surrogate in every document, and nobody
 without the key can link them. Numbers keep their format and cards a valid check digit,
 names keep the gender of their title and their script.
@@ -30,14 +30,23 @@ TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.?[  ]"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
+CARD = r"(?<!\d)\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?!\d)"
+#: Four groups of two digits with the same separator, so that a date with a time is no phone number.
+PAIRS = r"(?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4}|\d{8})"
+#: Numbers with a country code whose groups have two digits: +33 6 12 34 56 78, +34 612 34 56 78, +34 91 123 45 67.
+ABROAD = rf"\+\d{{1,3}}[ .-]?(?:\(0\)[ .-]?)?(?:\d{PAIRS}|\d{{3}}(?:[ .-]\d{{2}}){{3}}|\d{{2}}[ .-]\d{{3}}(?:[ .-]\d{{2}}){{2}})(?!\d)"
+#: Numbers without one: 06 12 34 56 78, 0151 23456789, (0151) 2345 6789, 015123456789, 612 34 56 78, 91 123 45 67.
+NATIONAL = (
+    rf"(?<![\d.,+-])(?:0[1-9]{PAIRS}|(?:\(0[1-9]\d{{1,3}}\) ?|0[1-9]\d{{1,3}}(?: ?[/-] ?| ))\d{{3,4}}[ -]?\d{{2,5}}(?:[ -]?\d{{2,4}})?|01[5-7]\d{{8,9}}"
+    r"|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2})(?!\d)"
+)
 PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|(?<!\d)(?:\(\d{3}\)|\d{3}(?=[ .-])))[ .-]?\d{3,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)"
 SECRET = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*\d)(?:AKIA[0-9A-Z]{16}(?![A-Za-z0-9_-])|[A-Za-z0-9_-]{32,})"
 NAME = rf"(?<!\p{{L}}){TITLE}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?"
 
 #: A text without a match for this has no entity; most texts stop here.
 HINT = rf"[0-9@]|(?:^|\P{{L}}){TITLE}\p{{Lu}}"
-ENTITY = "|".join([r"(?<![\p{L}\p{N}._%+-])" + EMAIL, SECRET, ADDRESS, SOCIAL, CARD, PHONE, NAME])
+ENTITY = "|".join([r"(?<![\p{L}\p{N}._%+-])" + EMAIL, SECRET, ADDRESS, SOCIAL, CARD, ABROAD, PHONE, NATIONAL, NAME])
 
 #: Sixteen given names for each gender and script, and the parts of family names.
 GIVEN = {
