@@ -1,10 +1,9 @@
-"""Join of all documents whose sets of word n-grams are similar, by an LSH forest.
+"""Join of all documents whose sets of word n-grams are similar, by LSH banding.
 
-Every distinct text gets one MinHash signature per tree of the forest. A tree is a prefix
-trie of these signatures: texts that share a node are candidates, and the deeper the node,
-the more similar they are. Starting at full depth, the matched prefix is shortened until
-a pair at the threshold is found with the target probability. Candidate groups are then
-verified exactly: all pairs in them are compared by their full n-gram sets, with matrix
+Every distinct text gets several bands of MinHash minima, and texts that share a band are
+candidates. All bands have the same length, which follows from the threshold before any
+text is read: the longest at which a pair at the threshold meets with the target
+probability. Candidate groups are then verified exactly: all pairs in them are compared by their full n-gram sets, with matrix
 products over blocks, and only counts and a spanning forest of links leave a task.
 
 Equal texts (same words, in lower case) are joined once, as one class. A group that is
