@@ -50,10 +50,9 @@ def text_bytes(column: pa.Array) -> Texts:
     return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def split_words(texts: Texts) -> Words:
-    """Find all words; no word spans two texts."""
+def find_runs(texts: Texts, inside: np.ndarray) -> Words:
+    """Find all runs of bytes that ``inside`` marks; no run spans two texts."""
     n = len(texts.data)
-    inside = ~IS_SPACE[texts.data]
     cut = np.zeros(n + 1, bool)
     cut[texts.bounds] = True
     before = np.zeros(n, bool)
@@ -65,6 +64,11 @@ def split_words(texts: Texts) -> Words:
     return Words(texts, start, end, np.searchsorted(start, texts.bounds))
 
 
+def split_words(texts: Texts) -> Words:
+    """Find all words; no word spans two texts."""
+    return find_runs(texts, ~IS_SPACE[texts.data])
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (the finaliser of splitmix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
