@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.llm import (
-    decontamination, jaccard_join, page_text, piece_lattice, quality_classifier, quality_rules, surrogates, token_files, url_filter, web_archive,
+    collocations, decontamination, jaccard_join, nearest_vectors, page_text, piece_lattice, quality_classifier, quality_rules, spelling_variants, surrogates, token_files, url_filter,
+    web_archive,
 )
 from repscope.session import job_dir
 from repscope.sources.tables import read_table
@@ -96,3 +97,18 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = web_archive.write_archives(read_table(spark, data_dir, "pages"), job_dir(spark, "archives"))
     chunks = web_archive.read_chunks(archives, with_data=False)
     return chunks.where("is_last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one in the table ``embeddings``."""
+    return nearest_vectors.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two to five words that keep together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the documents, with typing errors added to one in 31, and the frequent forms that they vary."""
+    return spelling_variants.group_variants(spelling_variants.count_words(read_table(spark, data_dir, "documents"), noise=31))
