@@ -10,7 +10,8 @@
 ``run --out`` writes the job's result as Parquet; otherwise rows are shown.  ``monitor`` runs
 until it is stopped, or with ``--once`` until it has scored the posts that are there.
 Its word lists come from the table ``lexicon`` in ``--data``, or from text files with one
-word per line.  ``report`` shows the reputation of each campaign that it has scored.
+word per line.  ``report`` shows the reputation of each campaign that it has scored, and with
+``--out`` writes one report over all of them.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repscope.plans import campaigns, feed, lexicons, posts, store
+from repscope.plans import campaigns, conversations, feed, lexicons, posts, rescoring, store
 from repscope.session import build_session
 from repscope.sources.lexicon import KINDS, read_word_list, resolve_lang
 from repscope.sources.tables import read_table
-from repscope.streaming.monitor import MonitorPaths, campaign_from_arguments, read_store, run_until_caught_up, start_monitor
+from repscope.streaming.monitor import MonitorPaths, all_keywords, campaign_from_arguments, read_store, run_until_caught_up, start_monitor
 from repscope.streaming.sources import read_post_stream
 
-MODULES = (posts, campaigns, store, lexicons, feed)
+MODULES = (posts, campaigns, conversations, store, rescoring, lexicons, feed)
 ALIASES = {"load_lexicon": campaigns.load_lexicon_job}
 
 
@@ -50,7 +51,10 @@ def jobs() -> dict:
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Track one campaign in the posts that arrive in a folder."""
-    campaign = campaign_from_arguments(spark, args.lang, args.id, args.keywords)
+    keywords = args.keywords
+    if keywords is None and args.data:
+        keywords = all_keywords(read_table(spark, args.data, "campaigns"))
+    campaign = campaign_from_arguments(spark, args.lang, args.id, keywords)
     lang = campaign.select(resolve_lang(F.col("lang"))).first()[0]
     lists = [read_word_list(spark, path, lang, kind) for kind in KINDS if (path := getattr(args, kind))]
     lexicon = reduce(DataFrame.union, lists) if lists else read_table(spark, args.data, "lexicon")
@@ -73,15 +77,16 @@ def main(argv: list[str] | None = None) -> None:
     watch = sub.add_parser("monitor", help="score a campaign's posts as they arrive")
     watch.add_argument("--posts", required=True, help="folder where Parquet files of posts arrive")
     watch.add_argument("--out", required=True, help="shared folder for scores, previews and checkpoints")
-    watch.add_argument("--id", required=True, help="the campaign's id")
+    watch.add_argument("--id", default="all", help="the campaign's id")
     watch.add_argument("--lang", default="en")
-    watch.add_argument("--keywords", help="comma-separated; without any, every post of the language counts")
-    watch.add_argument("--data", help="folder holding lexicon.parquet")
+    watch.add_argument("--keywords", help="comma-separated; an empty text tracks every post of the language (default: those of all campaigns in --data)")
+    watch.add_argument("--data", help="folder holding lexicon.parquet and campaigns.parquet")
     for kind in KINDS:
         watch.add_argument(f"--{kind}", metavar="FILE", help=f"text file with {kind} words")
     watch.add_argument("--once", action="store_true", help="stop when all present posts are scored")
     report = sub.add_parser("report", help="show the reports of a monitored campaign")
     report.add_argument("--monitor", required=True, metavar="FOLDER", help="the --out folder of the monitor")
+    report.add_argument("--out", metavar="FOLDER", help="also write one report over everything there, as a line of JSON")
     for command in (run, watch, report):
         command.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
@@ -99,6 +104,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         rows = read_store(build_session(args.master, "repscope-report"), MonitorPaths(args.monitor))
         campaigns.report_of_rows(rows).show(truncate=False)
+        if args.out:
+            campaigns.report_of_all_rows(rows, args.out).show(truncate=False)
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m repscope list'")

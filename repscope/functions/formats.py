@@ -14,9 +14,10 @@ PREVIEW_TIME_FORMAT = "yyyy-MM-dd-HH:mm:ss"
 # A plain decimal number as the store writes scores: optional sign, digits and
 # an optional fraction.  Blanks, 'NaN', exponents and words are unreadable.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Exact type used to read and sum scores; the store writes two places.
-SCORE_DECIMAL = "decimal(38,6)"
-_SCORE_SCALE = 6
+# Exact type used to read and sum scores. The store writes two places; twelve leave room for
+# finer scores from elsewhere, and 26 digits before the point for the sum of any number of posts.
+_SCORE_SCALE = 12
+SCORE_DECIMAL = f"decimal(38,{_SCORE_SCALE})"
 
 
 def minute(ts: Column) -> Column:
@@ -71,7 +72,7 @@ def exact_sum(x: Column) -> Column:
 def round_mean(total: Column, count: Column, places: int = 2) -> Column:
     """``round(total / count, places)`` half away from zero, computed exactly.
 
-    ``total`` is an exact decimal sum with six places and ``count`` a row count.
+    ``total`` is an exact decimal sum and ``count`` a row count.
     Spark's decimal division rounds to a limited scale first, which could push a
     mean lying just below a half upwards, so the quotient here is integral:
     ``floor((2|u| + d) / 2d)`` with ``u`` the unscaled total and ``d`` the count

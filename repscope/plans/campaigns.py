@@ -23,6 +23,7 @@ from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
 from repscope.operators.scoring import score_branch, score_posts, scorable, with_tokens
+from repscope.plans.store import render_report_json, write_report_json
 from repscope.session import job_dir
 from repscope.sources.feed import deleted_posts
 from repscope.sources.lexicon import LEXICON_LANGS, load_lexicon, resolve_lang
@@ -198,6 +199,17 @@ def report_of_rows(rows: DataFrame, campaign_ids: DataFrame | None = None) -> Da
     return rep.withColumnRenamed("n_rows", "n_posts").select("campaign_id", *REPORT_COLUMNS)
 
 
+def report_of_all_rows(rows: DataFrame, report_path: str) -> DataFrame:
+    """One report over all scored rows, campaigns and languages mixed, as one row.
+
+    A post stored for several campaigns counts once for each. The file under ``report_path`` is
+    replaced with the report as one JSON line."""
+    report = report_op(rows, [], F.col("positive_words"), F.col("negative_words"), F.col("score"), F.col("ts"), date_format=minute)
+    report = report.select("top_positive", "top_negative", "evaluation", "start_date", "stop_date")
+    write_report_json(render_report_json(report), report_path)
+    return report
+
+
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign (all of them): post count, top five positive and negative
     words, mean score, and first and last post minute."""

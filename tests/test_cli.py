@@ -39,7 +39,10 @@ def test_monitor_scores_arrived_posts_and_reports_them_like_the_batch_job(spark,
         (tmp_path / kind).write_text(f"{word}\n")
     main(["monitor", "--posts", f"{tmp_path}/posts.parquet", "--out", f"{tmp_path}/out", "--id", "launch", "--keywords", "new phone,newphone",
           "--positive", f"{tmp_path}/positive", "--negative", f"{tmp_path}/negative", "--once"])
-    main(["report", "--monitor", f"{tmp_path}/out"])
+    main(["report", "--monitor", f"{tmp_path}/out", "--out", f"{tmp_path}/report"])
+    assert [r.value for r in spark.read.text(f"{tmp_path}/report").collect()] == [
+        '{"top5Pos":[{"good":3}],"top5Neg":[],"evaluation":33.33,"startDate":"2024-01-01-00-00","stopDate":"2024-01-01-00-00"}'
+    ]
     shown = capsys.readouterr().out
     spark.createDataFrame([("launch", "en", "new phone,newphone")], "campaign_id string, lang string, keywords string").write.parquet(f"{tmp_path}/campaigns.parquet")
     spark.createDataFrame([("en", "positive", "good"), ("en", "negative", "bad")], "lang string, kind string, word string").write.parquet(f"{tmp_path}/lexicon.parquet")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from repscope.functions.formats import exact_sum, round_mean, row_key, shortest_decimal
+from repscope.functions.formats import exact_sum, parse_decimal, round_mean, row_key, shortest_decimal
 from repscope.operators.legacy import fit_campaigns, split_cell
 from repscope.plans.store import render_report_json, report_of_store
 
@@ -203,3 +203,10 @@ def test_sampling_everything_gives_the_full_report(spark, data_root):
     assert sampled.pop("fraction") == 1.0
     assert sampled.pop("n_sampled") == store.latest_by_key(spark, data_dir).count()
     assert sampled == full
+
+
+def test_means_keep_all_digits_of_a_score(spark):
+    """Three scores whose mean lies just below a half only by their ninth place."""
+    rows = spark.createDataFrame([("0.004999999",), ("0.005",), ("0.005",)], "eval string")
+    score = parse_decimal(F.col("eval"))
+    assert rows.agg(round_mean(exact_sum(score), F.count(score))).first()[0] == 0.0
