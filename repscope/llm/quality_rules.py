@@ -54,7 +54,8 @@ SCRIPTS = list(SCRIPT_BANDS)
 class LanguageBand(NamedTuple):
     """What passes in one language: characters per token of words without digits, and evenness of tokens.
 
-    A number or key takes many tokens in any text, so words with digits tell nothing about the language.
+    Evenness only counts where tokens are short too, up to ``SHORT_TOKENS`` times the least length:
+    a text of few ordinary words is uneven as well. A number or key takes many tokens in any text, so words with digits tell nothing about the language.
     """
 
     script: str
@@ -69,6 +70,7 @@ LANGUAGE_BANDS = {
     "es": LanguageBand("latin", 1.78, 0.7),
     "fr": LanguageBand("latin", 1.78, 0.7),
 }
+SHORT_TOKENS = 1.2
 #: From this number of tokens on, a text has used most of its language's frequent pieces, and its entropy hardly grows.
 ENOUGH_TOKENS = 400
 
@@ -145,7 +147,7 @@ def fits_language(languages: list[str | None], script: np.ndarray, chars: np.nda
     """Which texts lie in the band of their language, or have none; a tag such as ``en-GB`` counts as ``en``."""
     found = [LANGUAGE_BANDS.get((x or "").strip().lower().replace("_", "-").split("-")[0]) for x in languages]
     limit = np.array([b[1:] if b and SCRIPTS[k] == b.script else (0, 0) for b, k in zip(found, script)], float).reshape(-1, 2)
-    return (chars >= limit[:, 0]) & (evenness >= limit[:, 1])
+    return (chars >= limit[:, 0]) & ((evenness >= limit[:, 1]) | (chars >= SHORT_TOKENS * limit[:, 0]))
 
 
 def judge(texts: w.Texts, model_file: str, bands: dict[str, Band], languages: list[str | None] | None = None) -> dict[str, np.ndarray]:
