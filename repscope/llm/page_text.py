@@ -15,8 +15,10 @@ unclosed tags end with the page; repeated rows give repeated results.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,31 +36,55 @@ CONTAINERS = frozenset("html head body article main section div nav aside header
 OUTSIDE = frozenset("head nav aside footer form dialog".split())
 #: Elements whose text is not shown or belongs to a control.
 HIDDEN = frozenset("script style template noscript iframe object svg canvas select textarea button title".split())
-#: Words in a class or id that mark parts around the content.
+#: Whole names in a class, id or role that mark parts around the content. Parts of names tell nothing:
+#: site builders call content "elementor-widget", and pages "has-sidebar".
 MARKS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ad-banner ad-container ads advert advertisement banner breadcrumb breadcrumbs comment comment-list comment-section comments comments-area consent contentinfo cookie "
+    "cookie-banner cookie-consent cookie-notice cookies disqus disqus_thread footer header main-menu main-navigation masthead menu modal nav navbar navigation newsletter notice "
+    "page-footer page-header pagination popup promo related related-posts replies share share-buttons sidebar site-footer site-header social social-share sponsor sponsored subscribe widget".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+class Line(NamedTuple):
+    """A line of text, the tags since the last one, and where it stands."""
+
+    text: str
+    tags: int
+    container: int
+    article: int  # the innermost article or main element, 0 for none
+    marked: bool  # within an element whose name says that it is not content
+    heading: bool
+
+
+class Place(NamedTuple):
+    """An open container: its tag and number, and what holds for the lines in it."""
+
+    tag: str
+    number: int
+    article: int
+    outside: bool
+    marked: bool
+
+
 class LineParser(HTMLParser):
-    """Collects lines: (text, tags, path of containers, whether it lies outside the content, whether it is a heading)."""
+    """Collects the lines that may be content. Each costs the same at any depth of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
         self.heading = False
-        self.stack: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.stack = [Place("", 0, 0, False, False)]
+        self.open: Counter[str] = Counter()
         self.hidden: list[str] = []
-        self.names = {0: ""}
+        self.names, self.parents = [""], [0]
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.stack), self.stack[-1][2], self.heading))
+        if text and not self.stack[-1].outside:
+            self.lines.append(Line(text, self.tags, self.stack[-1].number, self.stack[-1].article, self.stack[-1].marked, self.heading))
         if text or self.parts:
             self.tags = 0
         self.parts = []
@@ -73,15 +99,19 @@ class LineParser(HTMLParser):
         if tag in HIDDEN:
             self.hidden.append(tag)
         if tag in CONTAINERS:
-            _, _, outside = self.stack[-1]
-            if tag == "body":
-                outside = False  # a head without an end tag ends here
+            if tag == "body":  # a head without an end tag ends here
                 del self.stack[1:]
-            within = any(name in ("article", "main") for name, _, _ in self.stack)
-            marks = {word for name, value in attrs if name in ("class", "id", "role") for word in (value or "").lower().replace("-", " ").replace("_", " ").split()}
-            outside = outside or tag in OUTSIDE or (tag == "header" and not within) or (tag not in ("body", "html", "article", "main") and not MARKS.isdisjoint(marks))
-            self.names[len(self.names)] = tag
-            self.stack.append((tag, len(self.names) - 1, outside))
+                self.open.clear()
+            within, number = self.stack[-1], len(self.names)
+            names = {word for name, value in attrs if name in ("class", "id", "role") for word in (value or "").lower().split()}
+            is_article = tag in ("article", "main")
+            self.stack.append(Place(
+                tag, number, number if is_article else within.article, within.outside or tag in OUTSIDE or (tag == "header" and not within.article),
+                within.marked or not (is_article or tag in ("body", "html") or MARKS.isdisjoint(names)),
+            ))
+            self.names.append(tag)
+            self.parents.append(within.number)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,11 +125,11 @@ class LineParser(HTMLParser):
             self.heading = False
         if tag in self.hidden:
             del self.hidden[self.hidden.index(tag) :]
-        if tag in CONTAINERS:
-            for at in range(len(self.stack) - 1, 0, -1):
-                if self.stack[at][0] == tag:
-                    del self.stack[at:]
-                    break
+        while tag in CONTAINERS and self.open[tag]:
+            ended = self.stack.pop().tag
+            self.open[ended] -= 1
+            if ended == tag:
+                break
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -137,22 +167,26 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = [x for x in parser.lines if not x[3]]
+    # A page that is marked as a whole has its content there.
+    lines = [x for x in parser.lines if not x.marked] or parser.lines
     if not lines:
         return ""
-    articles = [next((k for k in reversed(path) if parser.names[k] in ("article", "main")), None) for _, _, path, _, _ in lines]
-    content = content_lines(np.array([len(text) / max(tags, 1) for text, tags, _, _, _ in lines]))
-    regions = {k for k, is_content in zip(articles, content) if is_content and k is not None}
-    if not regions:
-        weight: dict[int, int] = {}
-        for (text, _, path, _, _), is_content in zip(lines, content):
-            for number in path:
-                weight[number] = weight.get(number, 0) + len(text) * bool(is_content)
-        regions = {max(k for k in weight if weight[k] >= 0.9 * weight[0] and parser.names[k] not in ("table", "ul", "ol", "blockquote"))}
-    kept = [bool(is_content) or not regions.isdisjoint(path) for (_, _, path, _, _), is_content in zip(lines, content)]
+    content = content_lines(np.array([len(x.text) / max(x.tags, 1) for x in lines]))
+    regions = {x.article for x, is_content in zip(lines, content) if is_content} - {0}
+    inside = [k in regions for k in range(len(parser.names))]
+    if not regions:  # the innermost container of most of the content
+        weight = [0] * len(parser.names)
+        for x, is_content in zip(lines, content):
+            weight[x.container] += len(x.text) * bool(is_content)
+        for k in range(len(weight) - 1, 0, -1):
+            weight[parser.parents[k]] += weight[k]
+        inside[max(k for k, n in enumerate(weight) if n >= 0.9 * weight[0] and parser.names[k] not in ("table", "ul", "ol", "blockquote"))] = True
+    for k in range(1, len(inside)):
+        inside[k] = inside[k] or inside[parser.parents[k]]
+    kept = [bool(is_content) or inside[x.container] for x, is_content in zip(lines, content)]
     for i in range(len(lines) - 2, -1, -1):
-        kept[i] = kept[i] or (lines[i][4] and kept[i + 1] and (articles[i] == articles[i + 1] or not lines[i + 1][4]))
-    return "\n".join(line[0] for line, is_kept in zip(lines, kept) if is_kept)
+        kept[i] = kept[i] or (lines[i].heading and kept[i + 1] and (lines[i].article == lines[i + 1].article or not lines[i + 1].heading))
+    return "\n".join(x.text for x, is_kept in zip(lines, kept) if is_kept)
 
 
 def extract_text(pages: DataFrame, keep: list[str], html_column: str = "html") -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -43,6 +44,23 @@ def test_menus_without_marks_are_left_out():
     assert page_text.main_text(f"{LINKS}<div><h1>Site</h1></div><article><h1>Title</h1>{LONG}</article>{LINKS}").startswith("Title\n")
 
 
+@pytest.mark.parametrize("page", [
+    f'<article><header class="entry-header"><h1>Title</h1></header>{LONG}</article>',
+    f'<div class="elementor-widget"><h1>Title</h1>{LONG}</div>',
+    f'<div class="content has-sidebar"><h1>Title</h1>{LONG}</div><div class="sidebar">{LONG}</div>',
+    f'<div class="widget"><h1>Title</h1>{LONG}</div>',
+])
+def test_pages_of_site_builders_keep_title_and_text(page):
+    found = page_text.main_text(page).split("\n")
+    assert found[0] == "Title" and len(found) == 11
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    began = time.process_time()
+    assert page_text.main_text("<div>x y" * 16_000 + "</section>" * 1000).count("\n") == 15_999
+    assert time.process_time() - began < 5
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain words", "x"), (4, "<p>open <i>tags", "x"), (5, "<script>only()</script>", "x"), (6, "<div>" * 3000 + "deep", "x")], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in page_text.extract_text(pages, ["page_id"]).collect()} == {1: "", 2: "", 3: "plain words", 4: "open tags", 5: "", 6: "deep"}
