@@ -3,7 +3,8 @@
 Numpy prefix polynomials give every run of words in every text a 64-bit fingerprint. Only
 fingerprints, counts and a pointer to one occurrence are shuffled. A longer phrase is counted
 only where its parts are frequent, which a bitmap of fixed size tells; its false hits cost
-time and never change a count. Only frequent phrases are read back from the texts, through
+time and never change a count. Pairs of frequent words are so many that packed halves of their
+fingerprints are counted first, and only those that may be frequent are shuffled in full. Only frequent phrases are read back from the texts, through
 their pointers. A second fingerprint shows where two phrases share the first one; these are
 counted again by their text.
 
@@ -32,6 +33,8 @@ ENDS_WORD = ENDS_PIECE.copy()
 ENDS_WORD[[*b" \t"]] = True
 #: The bitmap of frequent phrases has 2**BITMAP bits, 8 MB, at any size of the input.
 BITMAP = 26
+#: Words of text for each group in which halves of fingerprints are counted.
+GROUP_WORDS = 4_000_000
 #: Sizes counted in one pass over the texts. Each pass looks at the phrases of the one before.
 PASSES = ((1,), (2,), (3,), (4, 5))
 
@@ -59,6 +62,38 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     return bits
 
 
+def likely_pairs(texts: DataFrame, marked, words: int, least: int) -> DataFrame:
+    """A superset of the fingerprints of word pairs that occur ``least`` times, as ``key`` with only its upper half set.
+
+    Each slice of text sends its halves as packed numbers, once each with a count, so a pair that
+    is everywhere costs no more than others. The number of groups grows with the number of ``words``.
+    """
+    groups = np.uint64(max(1, words // GROUP_WORDS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(batch: pa.RecordBatch, texts: w.Texts) -> pa.RecordBatch:
+            phrases = Phrases(texts, w.text_bytes(batch["lang"]))
+            keys, n = np.unique(fingerprints(phrases.values, phrases.candidates(2, 1, marked.value), 2), return_counts=True)
+            group = keys % groups
+            order = np.argsort(group, kind="stable")
+            bounds = np.searchsorted(group[order], np.arange(int(groups) + 1))
+            halves, n = (keys[order] >> np.uint64(32)).astype(np.uint32), n[order].astype(np.uint32)
+            full = np.flatnonzero(np.diff(bounds))
+            packed = [[x[bounds[g] : bounds[g + 1]].tobytes() for g in full] for x in (halves, n)]
+            return pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(packed[0], pa.binary()), pa.array(packed[1], pa.binary())], ["part", "halves", "counts"])
+
+        return w.map_texts(batches, "text", rows, 8 << 20)
+
+    def count(table: pa.Table) -> pa.Table:
+        halves, n = (np.frombuffer(b"".join(table[x].to_pylist()), np.uint32) for x in ("halves", "counts"))
+        order = np.argsort(halves)
+        halves, first = np.unique(halves[order], return_index=True)
+        frequent = halves[np.add.reduceat(n[order].astype(np.int64), first) >= least]
+        return pa.table({"key": (frequent.astype(np.uint64) << np.uint64(32)).view(np.int64)})
+
+    return texts.mapInArrow(pack, "part long, halves binary, counts binary").groupBy("part").applyInArrow(count, "key long")
+
+
 class Phrases:
     """The words of several texts: ``values`` are their hashes by language, ``left`` counts the words from each one to the end of its piece."""
 
@@ -101,13 +136,17 @@ def frequent_phrases(docs: DataFrame, least: int = 100, lang_column: str = "lang
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "phrases")
     plain = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("source", F.xxhash64("lang", "text"))
 
-    def count(sizes: tuple[int, ...], known: int, marked):
+    def count(sizes: tuple[int, ...], known: int, marked, likely):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def rows(batch: pa.RecordBatch, texts: w.Texts) -> pa.RecordBatch:
                 phrases, source, found = Phrases(texts, w.text_bytes(batch["lang"])), batch["source"].to_numpy(), []
                 for size in sizes:
                     at = phrases.candidates(size, known, marked and marked.value)
-                    keys, one, n = np.unique(fingerprints(phrases.values, at, size), return_index=True, return_counts=True)
+                    keys = fingerprints(phrases.values, at, size)
+                    if likely:
+                        hit = is_marked(likely.value, keys)
+                        at, keys = at[hit], keys[hit]
+                    keys, one, n = np.unique(keys, return_index=True, return_counts=True)
                     at = at[one]
                     found.append((keys, n, source[phrases.text[at]], phrases.place(at, size), fingerprints(phrases.values, at, size, salt=1) & np.uint64(0x7FFFFFFF)))
                     if size == 1:
@@ -139,8 +178,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100, lang_column: str = "lang
 
     one_space, results, recounted, marked, known = F.regexp_replace("phrase", "[ \t]+", " "), [], [], None, 0
     for sizes in PASSES:
-        path = f"{folder}/{sizes[0]}"
-        plain.mapInArrow(count(sizes, known, marked), "key long, n long, source long, place long, other int").groupBy("key").agg(
+        path, likely = f"{folder}/{sizes[0]}", None
+        if known == 1:
+            words = results[0].where("place = 0").agg(F.sum("n")).first()[0] or 0
+            likely = spark.sparkContext.broadcast(bitmap(likely_pairs(plain, marked, words, least)))
+        plain.mapInArrow(count(sizes, known, marked, likely), "key long, n long, source long, place long, other int").groupBy("key").agg(
             F.sum("n").alias("n"), F.min("source").alias("source"), F.min_by("place", "source").alias("place"), (F.min("other") != F.max("other")).alias("clashes")
         ).where((F.col("n") >= least) | (F.col("place") == 0)).write.parquet(path)
         counted = spark.read.parquet(path)
