@@ -55,9 +55,23 @@ class PieceModel:
             spelled[i] = bytes([byte])
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelling_bounds = np.concatenate([[0], np.cumsum(list(map(len, spelled)))])
+        keys = np.array([self._key(text) for text in self.pieces], np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.key_ids = keys[order], np.array([i for i, _ in self.pieces.values()], np.int32)[order]
+        self.key_scores = np.array([score for _, score in self.pieces.values()])[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.keys >> np.uint64(44)] = True
         self.scores = array("d")  # of each remembered part: best score, and by how much the second best falls behind
         self.memo = w.Memo(self._best)
 
+    @staticmethod
+    def _key(text: str) -> int:
+        """The hash under which a piece is looked up in many texts at once."""
+        key = 0
+        for letter in text:
+            key = (key * int(w.BASE) + ord(letter) + 1) % 2**64
+        return int(w.mix(np.array([key], np.uint64))[0])
+
     def lattice(self, text: str) -> tuple[list[float], list[list[tuple[int, object, float]]]]:
         """Best score of each prefix, and the edges that end at each place: (start, ids, score)."""
         n, pieces, longest = len(text), self.pieces, self.longest
@@ -97,16 +111,73 @@ class PieceModel:
                 heappush(heap, (-(best[start] + score + behind), order, start, score + behind, (ids, path)))
         return found
 
-    def _best(self, parts: list[bytes]) -> list[list[int]]:
+    def best_of_equal_length(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forward pass over many texts of one length at once.
+
+        Returns the best score of each text, by how much the second best falls behind, and for each
+        place the start and id of the last piece of the best segmentation up to there (-1: bytes).
+        """
+        many, n = len(texts), len(texts[0])
+        letters = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32).reshape(many, n).T.astype(np.uint64)
+        best, second = np.zeros((n + 1, many)), np.full((n + 1, many), -NO_ALTERNATIVE)
+        start, piece = np.zeros((n + 1, many), np.int32), np.full((n + 1, many), -1, np.int32)
+        best[1:] = -NO_ALTERNATIVE
+        for begin in range(n):
+            keys = np.zeros(many, np.uint64)
+            for end in range(begin + 1, min(n, begin + self.longest) + 1):
+                keys = keys * w.BASE + letters[end - 1] + np.uint64(1)
+                mixed = w.mix(keys)
+                hit = np.flatnonzero(self.maybe[mixed >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.keys, mixed[hit]), len(self.keys) - 1)
+                known = self.keys[at] == mixed[hit]
+                hit, at = hit[known], at[known]
+                found, scores = self.key_ids[at], self.key_scores[at]
+                if end == begin + 1 and len(hit) < many:
+                    rest = np.setdiff1d(np.arange(many), hit, assume_unique=True)
+                    hit, found, scores = np.append(hit, rest), np.append(found, np.full(len(rest), -1, np.int32)), np.append(scores, np.full(len(rest), self.unknown_score))
+                score, top = best[begin, hit] + scores, best[end, hit]
+                second[end, hit] = np.maximum(np.maximum(second[end, hit], np.minimum(score, top)), second[begin, hit] + scores)
+                better = score > top
+                hit = hit[better]
+                best[end, hit], start[end, hit], piece[end, hit] = score[better], begin, found[better]
+        return best[n], best[n] - second[n], start, piece
+
+    def _best(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Best ids of each part; remembers its scores in the same order."""
         if not self.memo.place:
             self.scores = array("d")
-        out = []
-        for part in parts:
-            found = self.segmentations(part.decode("utf-8", "replace"), 2)
-            self.scores.extend((found[0][0], found[0][0] - found[1][0] if len(found) > 1 else NO_ALTERNATIVE))
-            out.append(found[0][1])
-        return out
+        texts = [part.decode("utf-8", "replace") for part in parts]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        scores, ids, owners, places = np.zeros((len(texts), 2)), [], [], []
+        slow = np.flatnonzero(sizes > 40).tolist()
+        for size in np.unique(sizes[sizes <= 40]).tolist():
+            own = np.flatnonzero(sizes == size)
+            top, gap, start, piece = self.best_of_equal_length([texts[i] for i in own])
+            scores[own] = np.stack([top, gap], 1)
+            at, bare = np.full(len(own), size), gap == 0  # of equal segmentations, take the one that the search finds first
+            while (left := np.flatnonzero((at > 0) & ~bare)).size:
+                found = piece[at[left], left]
+                bare[left[found < 0]] = True
+                left, found = left[found >= 0], found[found >= 0]
+                ids.append(found)
+                owners.append(own[left])
+                places.append(at[left])
+                at[left] = start[at[left], left]
+            slow.extend(own[bare].tolist())
+        owner, place, ids = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (owners, places, ids))
+        again = np.zeros(len(texts), bool)
+        again[slow] = True
+        kept = ~again[owner]
+        owner, place, ids = owner[kept], place[kept], ids[kept]
+        lists = []
+        for i in slow:
+            found = self.segmentations(texts[i], 2)
+            scores[i] = found[0][0], found[0][0] - found[1][0] if len(found) > 1 else NO_ALTERNATIVE
+            lists.append(found[0][1])
+        more, lengths = w.flatten(lists)
+        owner, place, ids = np.append(owner, np.repeat(slow, lengths).astype(np.int64)), np.append(place, np.arange(len(more))), np.append(ids, more)
+        self.scores.frombytes(scores.tobytes())
+        return ids[np.lexsort((place, owner))], np.bincount(owner, minlength=len(texts))
 
     def parts(self, texts: w.Texts) -> tuple[w.Texts, np.ndarray]:
         """The texts with a space before each, and the bounds of their parts."""

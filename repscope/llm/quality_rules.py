@@ -100,7 +100,7 @@ def _vocabulary(model_file: str) -> tuple[w.Memo, np.ndarray]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    memo = w.Memo(lambda pieces: model.encode([x.decode("utf-8", "replace") for x in pieces], num_threads=1))
+    memo = w.Memo(lambda pieces: w.flatten(model.encode([x.decode("utf-8", "replace") for x in pieces], num_threads=1)))
     return memo, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 

@@ -93,7 +93,25 @@ def _encoder(tokenizer_file: str) -> w.Memo:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return w.Memo(lambda pieces: [x.ids for x in tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)])
+
+    def encode_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces from white space to another character keep their ids in a row, so one call encodes many."""
+        texts = [p.decode("utf-8", "replace") for p in pieces]
+        in_a_row = np.fromiter((x[:1] in " \n\t\r\f\v" and not x[-1:].isspace() for x in texts), bool, len(texts))
+        ids, owners = [], []
+        for at in range(0, len(texts), 200):
+            own = np.flatnonzero(in_a_row[at : at + 200]) + at
+            row = [texts[i] for i in own]
+            encoded = tokenizer.encode("".join(row), add_special_tokens=False)
+            starts = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded.ids))
+            ids.append(np.array(encoded.ids, np.int32))
+            owners.append(own[np.searchsorted(np.cumsum(list(map(len, row))), starts, "right")] if row else np.zeros(0, np.int64))
+        alone = np.flatnonzero(~in_a_row)
+        found, lengths = w.flatten([x.ids for x in tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False)])
+        owner = np.concatenate([*owners, np.repeat(alone, lengths)])
+        return np.concatenate([*ids, found])[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(texts))
+
+    return w.Memo(encode_pieces)
 
 
 def pieces(texts: w.Texts) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,8 @@ class Words:
 
 def text_bytes(column: pa.Array) -> Texts:
     """Bytes of a string column; a null counts as an empty text."""
-    column = pc.fill_null(pc.cast(column, pa.large_string()), "")
+    if not pa.types.is_large_binary(column.type):
+        column = pc.fill_null(pc.cast(column, pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = column.buffers()[2] if len(column) else None
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -121,7 +123,9 @@ def distinct(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[byt
         return np.zeros(0, np.int32), []
     pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
     coded = pieces.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    found = text_bytes(coded.dictionary)
+    joined, ends = found.data.tobytes(), found.bounds.tolist()
+    return coded.indices.to_numpy(), [joined[a:b] for a, b in zip(ends, ends[1:])]  # several times faster than to_pylist
 
 
 def distinct_words(words: Words) -> tuple[np.ndarray, list[bytes]]:
@@ -138,17 +142,23 @@ def gather(flat: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> tuple[np.
     return flat[at], begins
 
 
+def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of numbers end to end, and the length of each."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int32, int(lengths.sum())), lengths
+
+
 class Memo:
     """Remembers a list of numbers for each distinct piece of text, within a bounded memory.
 
-    ``compute`` gets the pieces not seen yet and returns one list for each. When more than
+    ``compute`` gets the pieces not seen yet and returns their lists end to end, and the length of each. When more than
     ``limit`` pieces are held, all are forgotten and computed again as they turn up. A worker
     process that goes on to another job's memo forgets the one before.
     """
 
     latest: Memo | None = None
 
-    def __init__(self, compute: Callable[[list[bytes]], list[list[int]]], limit: int = 1_000_000, dtype=np.int32):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000, dtype=np.int32):
         self.compute, self.limit, self.dtype = compute, limit, dtype
         self.clear()
 
@@ -158,16 +168,14 @@ class Memo:
         self.bounds = np.zeros(1 << 14, np.int64)
 
     def _add(self, pieces: list[bytes]) -> None:
-        lists = self.compute(pieces)
-        have, used = len(self.place), self.bounds[len(self.place)]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        total = int(lengths.sum())
+        found, lengths = self.compute(pieces)
+        have, used, total = len(self.place), self.bounds[len(self.place)], len(found)
         while len(self.flat) < used + total:
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while len(self.bounds) < have + len(lists) + 1:
+        while len(self.bounds) < have + len(lengths) + 1:
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        self.flat[used : used + total] = np.fromiter((x for one in lists for x in one), self.dtype, total)
-        self.bounds[have + 1 : have + len(lists) + 1] = used + np.cumsum(lengths)
+        self.flat[used : used + total] = found
+        self.bounds[have + 1 : have + len(lengths) + 1] = used + np.cumsum(lengths)
         self.place.update(zip(pieces, range(have, have + len(pieces))))
 
     def lookup(self, pieces: list[bytes]) -> np.ndarray:
