@@ -151,14 +151,14 @@ def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 class Memo:
     """Remembers a list of numbers for each distinct piece of text, within a bounded memory.
 
-    ``compute`` gets the pieces not seen yet and returns their lists end to end, and the length of each. When more than
+    ``compute`` gets the pieces not seen yet and returns their lists, or all numbers end to end and the length of each list. When more than
     ``limit`` pieces are held, all are forgotten and computed again as they turn up. A worker
     process that goes on to another job's memo forgets the one before.
     """
 
     latest: Memo | None = None
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000, dtype=np.int32):
+    def __init__(self, compute: Callable[[list[bytes]], list[list[int]] | tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000, dtype=np.int32):
         self.compute, self.limit, self.dtype = compute, limit, dtype
         self.clear()
 
@@ -168,7 +168,8 @@ class Memo:
         self.bounds = np.zeros(1 << 14, np.int64)
 
     def _add(self, pieces: list[bytes]) -> None:
-        found, lengths = self.compute(pieces)
+        found = self.compute(pieces)
+        found, lengths = found if isinstance(found, tuple) else flatten(found)
         have, used, total = len(self.place), self.bounds[len(self.place)], len(found)
         while len(self.flat) < used + total:
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
