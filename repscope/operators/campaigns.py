@@ -65,6 +65,11 @@ def campaign_langs(campaigns: DataFrame) -> DataFrame:
     ).select("campaign_id", "lang", F.col("_has").isNull().alias("match_all"))
 
 
+def keyword_bytes(campaigns: DataFrame) -> int:
+    """Size of all ids and keywords together."""
+    return campaigns.agg(F.sum(F.octet_length(F.concat_ws(",", "campaign_id", "keywords")))).first()[0] or 0
+
+
 def keyword_index(campaigns: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Keyword alternatives by the token they are looked up with.
 
@@ -83,8 +88,7 @@ def keyword_index(campaigns: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
         F.coalesce(longest, F.lit(ANY_POST)).alias("_token"), "campaign_id", "_clang",
         F.col("_alt.position").alias("position"), F.col("_alt.needed").alias("_needed"),
     )
-    size = campaigns.agg(F.sum(F.octet_length(F.concat_ws(",", "campaign_id", "keywords")))).first()[0] or 0
-    return F.broadcast(index) if size <= max_bytes else index
+    return F.broadcast(index) if keyword_bytes(campaigns) <= max_bytes else index
 
 
 def match_alternatives(posts: DataFrame, index: DataFrame, by_language: bool, lang_col: str = "lang") -> DataFrame:

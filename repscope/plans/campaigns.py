@@ -21,6 +21,7 @@ from repscope.operators.campaigns import (
 )
 from repscope.operators.dedup import dedup_posts
 from repscope.operators.legacy import join_words
+from repscope.operators.misspellings import misspelled_mentions as near_matches
 from repscope.operators.reports import reputation_report as report_op, top_k_per_group
 from repscope.operators.scoring import score_branch, score_posts, scorable, with_tokens
 from repscope.plans.store import render_report_json, write_report_json
@@ -117,6 +118,13 @@ def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misspelled_mentions(spark: SparkSession, data_dir: str, min_length: int = 5) -> DataFrame:
+    """Campaign and post pairs that keyword matching misses because the post misspells
+    keywords of at least ``min_length`` characters, with the spellings found."""
+    posts = _tokens_of_posts(spark, data_dir).where(F.col("lang").isin(*LEXICON_LANGS))
+    return near_matches(posts, read_table(spark, data_dir, "campaigns"), min_length)
+
+
 def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign and post pairs where the post's language tag equals the
     campaign's language; the campaign side is small and broadcast by Spark."""
@@ -288,11 +296,13 @@ def legacy_layout(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert(table: DataFrame, batch: DataFrame, keys: tuple[str, ...] = ("campaign_id", "post_id")) -> DataFrame:
-    """Merge ``batch`` into ``table`` by ``keys``: a key in both takes the batch
-    row; all other rows are kept.  Merging the same batch twice changes nothing."""
-    kept = table.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch.select(*table.columns))
+def upsert(table: DataFrame, batch: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Merge scored rows into ``table`` by post.
+
+    All rows of each ``post_id`` in ``delivered`` give way to its rows in ``batch``, so a post
+    also leaves campaigns that it no longer matches.  Merging the same batch twice changes nothing."""
+    kept = table.join(delivered.select("post_id"), "post_id", "left_anti")
+    return kept.select(*table.columns).unionByName(batch.select(*table.columns))
 
 
 def upsert_scored(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-11 00:00:00",
@@ -305,13 +315,14 @@ def upsert_scored(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-11
     lexicon = read_table(spark, data_dir, "lexicon")
     cut = F.to_timestamp(F.lit(cutoff))
     before = score_campaign_posts(dedup_posts(posts.where(F.col("ingested_at") < cut)), campaigns, lexicon)
-    after = score_campaign_posts(dedup_posts(posts.where(F.col("ingested_at") >= cut)), campaigns, lexicon)
+    delivered = posts.where(F.col("ingested_at") >= cut)
+    after = score_campaign_posts(dedup_posts(delivered), campaigns, lexicon)
     write_scored(before, f"{out_dir}/v0")
     write_scored(after, f"{out_dir}/batch")
     batch = read_scored(spark, f"{out_dir}/batch")
     current = f"{out_dir}/v0"
     for version in (1, 2):
-        merged = upsert(read_scored(spark, current), batch)
+        merged = upsert(read_scored(spark, current), batch, delivered)
         target = f"{out_dir}/v{version}"
         write_scored(merged, target)
         current = target

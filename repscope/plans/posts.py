@@ -16,6 +16,7 @@ from repscope.operators.reports import reputation_report as report_op, top_k_per
 
 from repscope.functions.text import clean_text as clean_expr
 from repscope.operators.dedup import dedup_posts as dedup
+from repscope.operators.phrases import score_with_phrases as phrase_score
 from repscope.operators.scoring import SCORE_COLUMNS, score_posts as score_op, with_tokens, word_rows
 from repscope.sources.lexicon import inline_lexicon
 from repscope.sources.tables import read_table
@@ -43,6 +44,11 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_posts(spark, data_dir).select("post_id", "lang", *SCORE_COLUMNS)
 
 
+def score_with_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores in which phrases and hyphenated entries of the word lists count too, each as one word."""
+    return phrase_score(latest_posts(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+
+
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's text as the scorer sees it before splitting."""
     posts = latest_posts(spark, data_dir).where(F.col("text").isNotNull())

@@ -162,6 +162,28 @@ def test_upsert_twice_equals_one_full_scoring(spark, data_root, tmp_path, folder
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+def test_upsert_removes_posts_from_campaigns_that_they_leave(spark, tmp_path):
+    from repscope.plans import campaigns
+
+    def at(day):
+        return dt.datetime(2024, 3, day)
+
+    # Made up for the test: posts 1 to 4 are delivered again without keyword, text, language or change.
+    first = [(i, at(1), at(2), i, "en", "good phone") for i in range(1, 6)]
+    again = [(1, at(1), at(12), 1, "en", "good"), (2, at(1), at(12), 2, "en", None), (3, at(1), at(12), 3, None, "good phone"), (4, at(1), at(12), 4, "en", "good phone")]
+    tables = {
+        "posts": (first + again, "post_id long, created_at timestamp, ingested_at timestamp, author_id long, lang string, text string"),
+        "campaigns": ([("phones", "en", "phone", at(1)), ("all", "en", None, at(1))], "campaign_id string, lang string, keywords string, created_at timestamp"),
+        "lexicon": ([("en", "positive", "good")], "lang string, kind string, word string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    merged = campaigns.upsert_scored(spark, str(tmp_path), out_dir=f"{tmp_path}/upsert")
+    assert {(r.campaign_id, r.post_id) for r in merged.collect()} == {("phones", 4), ("phones", 5), ("all", 1), ("all", 4), ("all", 5)}
+    full = campaigns.score_campaigns(spark, str(tmp_path), f"{tmp_path}/full")
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
 def test_validation_finds_each_problem(spark, tmp_path):
     from repscope.plans import store
     from tests.compare import duck, duck_rows, spark_rows

@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from repscope.operators.bursts import bursts
 from repscope.operators.campaigns import score_campaign_posts
 from repscope.operators.dedup import dedup_posts, first_deliveries
 from repscope.operators.reports import reputation_report
@@ -61,6 +62,17 @@ def test_window_figures_follow_the_latest_delivery(spark, replay, tmp_path):
     assert _rows(agg.read_window_state(spark, f"{tmp_path}/s"), expected.columns) == _rows(expected)
 
 
+def test_bursts_follow_the_latest_delivery(spark, replay, tmp_path):
+    stream, posts, campaigns, lexicon = replay
+    for _ in range(2):  # a second start goes on from the first one's checkpoint
+        run_until_caught_up([agg.start_burst_state(stream, campaigns, lexicon, f"{tmp_path}/s", f"{tmp_path}/c")])
+    scored = score_campaign_posts(dedup_posts(posts), campaigns, lexicon)
+    moments = scored.groupBy("campaign_id", "ts").agg(F.count("*").alias("n_posts"), F.sum("score").cast("decimal(38,12)").alias("score_sum"))
+    for gap in (0.5, 1, 60, 66, 100):
+        assert _rows(agg.current_bursts(spark, f"{tmp_path}/s", gap)) == _rows(bursts(moments, gap))
+    assert {r.n_posts for r in bursts(moments, 66).collect()} == {3, 4}
+
+
 def test_running_report_follows_the_latest_delivery(spark, replay, tmp_path):
     stream, posts, campaigns, lexicon = replay
     run_until_caught_up([agg.start_report_state(stream, campaigns, lexicon, f"{tmp_path}/s", f"{tmp_path}/c")])
