@@ -1,7 +1,8 @@
 """Personal data and secrets replaced by surrogates of the same kind.
 
 Found are e-mail addresses, phone, card and social security numbers, IP addresses, names
-after a title (others are not found), and long keys. Each gets a replacement derived from a secret key and the
+after a title, and long keys. A name found so is also replaced where the same text repeats it
+without the title; other names are not found. Each gets a replacement derived from a secret key and the
 entity itself: the same entity has the same surrogate in every document, and nobody
 without the key can link them. Numbers keep their format and cards a valid check digit,
 names keep the gender of their title and their script.
@@ -102,7 +103,9 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _name(key: str, found: Column, attempt: Column) -> Column:
-    """Gender, given name and family name for the same of ``found``."""
+    """Gender, given name (if ``found`` has one) and family name for the same of ``found``.
+
+    Family names grow with each attempt, so that there are always enough of them."""
     gender, family = F.split_part(found, F.lit(" "), F.lit(1)), F.split_part(found, F.lit(" "), F.lit(-1))
     given = F.when(F.size(F.split(found, " ")) > 2, F.split_part(found, F.lit(" "), F.lit(2)))
     script = F.when(family.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
@@ -113,8 +116,9 @@ def _name(key: str, found: Column, attempt: Column) -> Column:
 
     by_family, by_given = _digest(key, F.lit("family"), family, attempt), _digest(key, F.lit("given"), given, attempt)
     syllables = pick(SYLLABLES, script)
-    surname = F.concat(F.initcap(F.concat(*(F.get(syllables, _nibble(by_family, k)) for k in range(1, 6)))), F.get(pick(FAMILY_ENDS, style), F.lit(0)))
-    return F.concat_ws(" ", gender, F.get(pick(GIVEN, style), _nibble(by_given, 1)), surname)
+    parts = F.transform(F.sequence(F.lit(1), attempt.cast("int") + 5), lambda k: F.get(syllables, F.conv(F.substring(by_family, k, F.lit(1)), 16, 10).cast("int")))
+    surname = F.concat(F.initcap(F.array_join(parts, "")), F.get(pick(FAMILY_ENDS, style), F.lit(0)))
+    return F.concat_ws(" ", gender, F.when(given.isNotNull(), F.get(pick(GIVEN, style), _nibble(by_given, 1))), surname)
 
 
 def surrogate_core(key: str, what: Column, found: Column, attempt: Column) -> Column:
@@ -172,7 +176,9 @@ def clashing(docs: DataFrame, key: str, text_column: str) -> DataFrame | None:
 
 
 def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with all entities in the text replaced, and their number as ``n_entities``."""
+    """``docs`` with all entities in the text replaced, and their number as ``n_entities``.
+
+    Names repeated without their title are replaced too, but not counted."""
     text = F.col(text_column)
     again = clashing(docs, key, text_column)
     attempts = F.lit(None).cast("map<string,int>")
@@ -186,7 +192,15 @@ def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> Da
         attempt = F.coalesce(F.element_at(attempts, core(entity)), F.lit(0))
         return dress(entity, kind(entity), surrogate_core(key, kind(entity), core(entity), attempt))
 
-    between = F.split(text, ENTITY, -1)
+    def bare(name: Column) -> Column:
+        return F.regexp_replace(name, rf"^{TITLE}", "")
+
+    names = F.filter(F.array_distinct("_entities"), lambda e: kind(e) == "name")
+    mentions = F.sort_array(F.transform(names, lambda e: F.struct(F.length(bare(e)).alias("size"), bare(e).alias("name"), bare(new(e)).alias("new"))), asc=False)
+    between = F.aggregate(
+        mentions, F.split(text, ENTITY, -1),
+        lambda parts, m: F.transform(parts, lambda part: F.regexp_replace(part, F.concat(F.lit(r"(?<!\p{L})"), m["name"], F.lit(r"(?!\p{L})")), m["new"])),
+    )
     joined = F.array_join(F.zip_with(between, F.transform(F.col("_entities"), new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
         docs.withColumn("_entities", entities(text)).withColumn(text_column, F.when(F.size("_entities") > 0, joined).otherwise(text))
