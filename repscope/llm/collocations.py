@@ -103,7 +103,8 @@ class Phrases:
         counts = np.diff(self.words.first)
         self.text = np.repeat(np.arange(len(counts)), counts)
         self.language = w.span_hashes(languages, languages.bounds[:-1], languages.bounds[1:])
-        self.values = w.word_hashes(self.words) + self.language[self.text]
+        # The language is hashed once more: a plain sum would be the same for "de" in es and "es" in de.
+        self.values = w.word_hashes(self.words) + w.mix(self.language)[self.text]
         before = np.concatenate([[0], np.cumsum(ENDS_PIECE[texts.data], dtype=np.int32)])
         piece = before[self.words.start] + self.text
         last = np.append(np.flatnonzero(np.diff(piece)), len(piece) - 1)
@@ -146,9 +147,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, lang_column: str = "lang
                     if likely:
                         hit = is_marked(likely.value, keys)
                         at, keys = at[hit], keys[hit]
-                    keys, one, n = np.unique(keys, return_index=True, return_counts=True)
+                    order = np.argsort(keys, kind="stable")
+                    keys, at = keys[order], at[order]
+                    one = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+                    n, check = np.diff(np.append(one, len(keys))), fingerprints(phrases.values, at, size, salt=1) & np.uint64(0x7FFFFFFF)
+                    again = np.flatnonzero((keys[1:] == keys[:-1]) & (check[1:] != check[:-1])) + 1  # other phrases with the same key
+                    one, n = np.append(one, again), np.append(n, again * 0)
                     at = at[one]
-                    found.append((keys, n, source[phrases.text[at]], phrases.place(at, size), fingerprints(phrases.values, at, size, salt=1) & np.uint64(0x7FFFFFFF)))
+                    found.append((keys[one], n, source[phrases.text[at]], phrases.place(at, size), check[one]))
                     if size == 1:
                         keys, one, which = np.unique(phrases.language, return_index=True, return_inverse=True)
                         found.append((w.mix(keys + np.uint64(1)), np.bincount(which, np.diff(phrases.words.first)).astype(np.int64), source[one], one * 0, one * 0))

@@ -68,6 +68,13 @@ def test_equals_brute_force_even_when_fingerprints_clash(spark, monkeypatch, tex
     assert rows ^ set(expected(texts, 12, 40)) == set()
 
 
+def test_words_that_are_also_names_of_languages(spark):
+    texts = [("la casa de Ana y de Eva", "es"), ("es ist kalt und es regnet", "de")] * 6
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    assert {tuple(r) for r in collocations.frequent_phrases(docs, 12).where("phrase in ('de', 'es')").collect()} == {("es", "de", 12), ("de", "es", 12)}
+    assert {tuple(r) for r in collocations.collocations(docs, least=6).collect()} == set(expected(texts, 6, 2000))
+
+
 def test_empty_table(spark, odd_docs):
     assert collocations.collocations(odd_docs.selectExpr("text", "key as lang").limit(0)).count() == 0
     found = collocations.collocations(odd_docs.selectExpr("text", "key as lang")).collect()
