@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from repscope.operators.bursts import bursts
-from repscope.operators.campaigns import score_campaign_posts
+from repscope.operators.campaigns import keyword_index, score_campaign_posts
 from repscope.operators.dedup import dedup_posts, first_deliveries
 from repscope.operators.reports import reputation_report
 from repscope.functions.formats import minute
 from repscope.streaming import aggregates as agg
-from repscope.streaming.monitor import MonitorPaths, read_store, run_until_caught_up, start_monitor
+from repscope.streaming.deliveries import post_changes
+from repscope.streaming.monitor import MonitorPaths, preview_windows, read_store, run_until_caught_up, start_monitor
 from repscope.streaming.sources import POSTS_SCHEMA, read_post_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -104,3 +105,10 @@ def test_first_delivery_is_chosen_by_arrival_time_not_file_order(spark, replay,
     run_until_caught_up([agg.start_first_deliveries(stream, f"{tmp_path}/out", f"{tmp_path}/c")])
     got = spark.read.parquet(f"{tmp_path}/out")
     assert _rows(got, posts.columns) == _rows(first_deliveries(posts), posts.columns)
+
+
+def test_no_python_runs_for_each_post_or_window(replay):
+    stream, _, campaigns, _ = replay
+    for changes in (post_changes(stream), preview_windows(stream, keyword_index(campaigns))):
+        plan = changes._jdf.queryExecution().analyzed().toString()
+        assert "Aggregate" in plan and "Pandas" not in plan
