@@ -112,3 +112,8 @@ def test_no_python_runs_for_each_post_or_window(replay):
     for changes in (post_changes(stream), preview_windows(stream, keyword_index(campaigns))):
         plan = changes._jdf.queryExecution().analyzed().toString()
         assert "Aggregate" in plan and "Pandas" not in plan
+
+
+def test_posts_are_dealt_out_before_their_deliveries_are_gathered(replay):
+    plan = post_changes(replay[0])._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression [post_id")
