@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from repscope.operators.bursts import bursts
-from repscope.operators.campaigns import keyword_index, score_campaign_posts
+from repscope.operators.campaigns import keyword_index, match_posts, score_campaign_posts, with_listed_tokens
 from repscope.operators.dedup import dedup_posts, first_deliveries
 from repscope.operators.reports import reputation_report
 from repscope.functions.formats import minute
+from repscope.sources.lexicon import inline_lexicon
 from repscope.streaming import aggregates as agg
-from repscope.streaming.deliveries import post_changes
+from repscope.streaming.deliveries import campaign_changes, post_changes, read_once, scored_changes
 from repscope.streaming.monitor import MonitorPaths, preview_windows, read_store, run_until_caught_up, start_monitor
 from repscope.streaming.sources import POSTS_SCHEMA, read_post_stream
 
@@ -117,3 +118,35 @@ def test_no_python_runs_for_each_post_or_window(replay):
 def test_posts_are_dealt_out_before_their_deliveries_are_gathered(replay):
     plan = post_changes(replay[0])._jdf.queryExecution().analyzed().toString()
     assert plan.index("Aggregate") < plan.index("RepartitionByExpression [post_id")
+
+
+def test_word_lists_are_applied_within_the_stream(replay):
+    stream, _, campaigns, lexicon = replay
+    lex = inline_lexicon(lexicon)
+    scored = scored_changes(stream, lexicon, lex, keyword_index(campaigns))
+    assert scored.isStreaming and {"score", "tokens", "weight", "_listed"} <= set(scored.columns)
+
+
+@pytest.mark.parametrize("inline", [True, False])
+def test_both_ways_of_scoring_changes_agree(spark, replay, inline):
+    _, posts, campaigns, lexicon = replay
+    lex, index = inline_lexicon(lexicon) if inline else None, keyword_index(campaigns)
+    changes = scored_changes(posts, lexicon, lex, index)
+    with read_once(changes, lex) as batch:
+        got = campaign_changes(batch, campaigns, lexicon, index, lex)
+        expected = score_campaign_posts(dedup_posts(posts), campaigns, lexicon)
+        columns = ["campaign_id", "post_id", "ts", "row_key", "positive_words", "negative_words", "neutral_words", "score"]
+        assert _rows(got, columns) == _rows(expected, columns)
+
+
+def test_only_words_that_start_a_keyword_lookup_are_matched(spark):
+    campaigns = spark.createDataFrame([("a", "en", "red phone,car", T0), ("b", "en", "car,phone", T0), ("c", "fr", None, T0)],
+                                      "campaign_id string, lang string, keywords string, created_at timestamp")
+    posts = spark.createDataFrame([(1, "en", ["a", "red", "phone", "red"]), (2, "en", ["car", "phone"]), (3, "fr", ["x"]), (4, "en", [])],
+                                  "post_id long, lang string, tokens array<string>")
+    index = keyword_index(campaigns)
+    listed = with_listed_tokens(posts, index)
+    assert {r.post_id: r._listed for r in listed.collect()} == {1: [" ", "phone"], 2: [" ", "car", "phone"], 3: [" "], 4: [" "]}
+    assert with_listed_tokens(posts, index, max_entries=2).columns == posts.columns
+    for by_language in (True, False):
+        assert _rows(match_posts(listed, campaigns, by_language)) == _rows(match_posts(posts, campaigns, by_language))
