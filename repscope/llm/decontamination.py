@@ -56,7 +56,7 @@ def seeds(texts: DataFrame, id_column: str, text_column: str, least_match: int,
             return pa.RecordBatch.from_arrays(columns, ["id", "place", "seed", "n_words"])
 
         lowered = (b.set_column(1, "text", pc.utf8_lower(b["text"])) for b in batches)
-        return w.map_texts(lowered, "text", rows)
+        return w.giving_back(w.map_texts(lowered, "text", rows))
 
     kind = texts.schema[id_column].dataType.simpleString()
     plain = texts.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

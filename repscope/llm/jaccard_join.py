@@ -138,7 +138,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
             nodes = signatures(found, np.append(begins[full], begins[-1]), TREES, depth).view(np.int64)
             return pa.RecordBatch.from_arrays([batch["id"].take(pa.array(full)), pa.array([x.tobytes() for x in key[full]], pa.binary()), pa.array(list(nodes), pa.list_(pa.int64()))], ["id", "key", "nodes"])
 
-        return w.map_texts(_lowered(batches), "text", rows)
+        return w.giving_back(w.map_texts(_lowered(batches), "text", rows))
 
     plain.mapInArrow(sign, f"id {kind}, key binary, nodes array<bigint>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
@@ -159,7 +159,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
             same = pa.array([x.tobytes() == y for x, y in zip(key, batch["key"].to_pylist())], pa.bool_())  # rows may share an id
             return pa.RecordBatch.from_arrays([batch["key"], batch["copies"], batch["group"], lists], ["key", "copies", "group", "grams"]).filter(same)
 
-        return w.map_texts(_lowered(batches), "text", rows)
+        return w.giving_back(w.map_texts(_lowered(batches), "text", rows))
 
     members = plain.join(groups.join(texts.select("key", "id", "copies"), "key"), "id").select("text", "key", "copies", "group")
     members.mapInArrow(gather, "key binary, copies long, group binary, grams array<bigint>").write.parquet(f"{folder}/members")

@@ -202,7 +202,7 @@ def quality_verdicts(
             measures = judge(texts, model_file, bands, _languages(batch, lang_column))
             return pa.RecordBatch.from_arrays([batch[id_column], *map(pa.array, measures.values())], [id_column, *measures])
 
-        return w.map_texts(batches, text_column, rows)
+        return w.giving_back(w.map_texts(batches, text_column, rows), uses_memo=True)
 
     kind = docs.schema[id_column].dataType.simpleString()
     needed = [id_column, text_column, *({lang_column} & set(docs.columns))]
@@ -216,6 +216,6 @@ def keep_good(docs: DataFrame, model_file: str, text_column: str = "text", bands
         def rows(batch: pa.RecordBatch, texts: w.Texts) -> pa.RecordBatch:
             return batch.filter(pa.array(judge(texts, model_file, bands, _languages(batch, lang_column))["kept"]))
 
-        return w.map_texts(batches, text_column, rows)
+        return w.giving_back(w.map_texts(batches, text_column, rows), uses_memo=True)
 
     return docs.mapInArrow(run, docs.schema)

@@ -214,3 +214,16 @@ def map_texts(batches: Iterator[pa.RecordBatch], name: str, rows: Callable[[pa.R
             part = batch.slice(at, upto - at)
             yield rows(part, text_bytes(part[name]))
             at = upto
+
+
+def giving_back(results: Iterator, uses_memo: bool = False) -> Iterator:
+    """Pass ``results`` on, then give back the memory that was needed for them.
+
+    A worker process stays after its task and would keep it while later steps of a job need the room.
+    A memo is kept for the next task if this one ``uses_memo``.
+    """
+    yield from results
+    _powers.cache_clear()
+    if not uses_memo and Memo.latest is not None:
+        Memo.latest.clear()
+    pa.default_memory_pool().release_unused()
