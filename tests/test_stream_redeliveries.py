@@ -150,3 +150,15 @@ def test_only_words_that_start_a_keyword_lookup_are_matched(spark):
     assert with_listed_tokens(posts, index, max_entries=2).columns == posts.columns
     for by_language in (True, False):
         assert _rows(match_posts(listed, campaigns, by_language)) == _rows(match_posts(posts, campaigns, by_language))
+
+
+def test_matching_leaves_the_changes_of_a_micro_batch_where_they_are(spark, replay):
+    _, _, campaigns, lexicon = replay
+    index, lex = keyword_index(campaigns), inline_lexicon(lexicon)
+    rows = [r for file in FILES for r in file]
+    changes = spark.createDataFrame([(f"{i}/1", i, 1, r[1], r[4], ["good", "phone"], ["good"], [], ["phone"], 1, 0, 1, 100.0) for i, r in enumerate(rows)],
+                                    "post_id string, delivered_id long, weight int, created_at timestamp, lang string, tokens array<string>, positive_words array<string>, "
+                                    "negative_words array<string>, neutral_words array<string>, n_positive long, n_negative long, n_neutral long, score double")
+    found = campaign_changes(changes.repartition(4, "delivered_id"), campaigns, lexicon, index, lex)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found.count() == 2 * sum(r[4] == "en" for r in rows)
